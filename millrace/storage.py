@@ -9,6 +9,7 @@ with ``SparkContext.setCheckpointDir``).
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             sc.setCheckpointDir(root)
             root = sc.getCheckpointDir() or root
+    if not root and sc.master.startswith("local"):
+        # A single-machine session has no shared folder to name; a fresh local one is shared
+        # by every task of that session.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise ValueError(
             "no checkpoint folder: set spark.checkpoint.dir (a folder every executor can reach) "
