@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.keys import fold_of
 from millrace.operators.metrics import rmse
-from millrace.storage import checkpoint_root
+from millrace.storage import checkpoint_root, fit_ready
 
 
 def fit_als(ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg_param: float = 0.01,
@@ -91,7 +91,7 @@ def cross_validate_als(train: DataFrame, candidates: list[AlsCandidate], num_fol
     separate Spark jobs.
     """
     spark = train.sparkSession
-    data = train.withColumn("_fold", fold_of(F.col(key), num_folds, "folds:42")).cache()
+    data = fit_ready(train.withColumn("_fold", fold_of(F.col(key), num_folds, "folds:42")))
 
     def score(job):
         c, f = job

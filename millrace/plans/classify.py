@@ -16,7 +16,7 @@ from millrace.operators import metrics as M
 from millrace.operators.features import fit_label_index
 from millrace.sources.lines import labeled_points, points_parsed, sonar_parsed
 from millrace.sources.tables import usable_labeled
-from millrace.storage import read_table
+from millrace.storage import fit_ready, read_table
 
 # Settings of the elastic-net point classifier.
 LOGREG_POINTS = dict(maxIter=10, regParam=0.3, elasticNetParam=0.8, fitIntercept=True,
@@ -40,7 +40,7 @@ def point_logistic(spark: SparkSession, folder: str) -> PointLogistic:
     raw = read_table(spark, folder, "point_lines")
     pts = labeled_points(raw)
     train, test = keyed_split(pts, F.col("line"), 0.7, "42")
-    train = train.withColumn("features", array_to_vector(F.array("x0", "x1"))).cache()
+    train = fit_ready(train.withColumn("features", array_to_vector(F.array("x0", "x1"))))
     model = C.fit_logistic(train, "features", "label", **LOGREG_POINTS)
     p1 = C.positive_probability()
     scored_test = model.transform(test.withColumn("features", array_to_vector(F.array("x0", "x1"))))
@@ -85,7 +85,7 @@ def specimen_softmax(spark: SparkSession, folder: str) -> Softmax:
     labels indexed on the training rows."""
     rows = usable_specimens(spark, folder).withColumn("features_vec", array_to_vector("features"))
     train, test = keyed_split(rows, F.col("specimen_id"), 0.7, "42")
-    train = train.cache()
+    train = fit_ready(train)
     indexer = fit_label_index(train, "label", "indexed_label")
     labels = list(indexer.labels)
     model = C.fit_logistic(indexer.transform(train), "features_vec", "indexed_label",
@@ -115,7 +115,7 @@ class TreeRun:
 
 def decision_tree_run(spark: SparkSession, folder: str) -> TreeRun:
     """One gini tree (depth 5, 32 bins) on specimens; indexers see all usable rows."""
-    rows = usable_specimens(spark, folder).withColumn("features_vec", array_to_vector("features")).cache()
+    rows = fit_ready(usable_specimens(spark, folder).withColumn("features_vec", array_to_vector("features")))
     train, test = keyed_split(rows, F.col("specimen_id"), 0.7, "42")
     model = C.indexed_tree_model(train, rows, rows, "label", "features_vec", 4, C.decision_tree())
     out = model.transform(test).select("specimen_id", F.col("label").alias("species"),
@@ -139,7 +139,7 @@ def sonar_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def random_forest_run(spark: SparkSession, folder: str) -> TreeRun:
     """Ten gini trees of depth at most 5 with bootstrap; slots with at most 4 values are categorical."""
-    rows = sonar_rows(spark, folder).cache()
+    rows = fit_ready(sonar_rows(spark, folder))
     train, test = keyed_split(rows, F.col("line"), 0.7, "42")
     model = C.indexed_tree_model(train, rows, rows, "label", "features_vec", 4,
                                  C.random_forest(num_trees=10, max_depth=5, bootstrap=True))
@@ -161,7 +161,7 @@ def tree_model_summary(spark: SparkSession, folder: str) -> DataFrame:
 def boosted_trees_run(spark: SparkSession, folder: str) -> TreeRun:
     """Ten rounds of logistic-loss boosted trees (depth 5); slots with at most 2 values are categorical."""
     pts = labeled_points(read_table(spark, folder, "point_lines")).where(F.col("label").isin(0, 1))
-    rows = pts.withColumn("features_vec", array_to_vector(F.array("x0", "x1"))).cache()
+    rows = fit_ready(pts.withColumn("features_vec", array_to_vector(F.array("x0", "x1"))))
     train, test = keyed_split(rows, F.col("line"), 0.7, "42")
     model = C.indexed_tree_model(train, rows, rows, "label", "features_vec", 2, C.boosted_trees())
     out = model.transform(test).select("x0", "x1", "label",

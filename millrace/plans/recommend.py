@@ -13,7 +13,7 @@ from millrace.operators import recommend as R
 from millrace.operators.metrics import rmse
 from millrace.operators.prepare import distinct_key_subset
 from millrace.sources.lines import ratings_parsed, read_ratings, read_ratings_int
-from millrace.storage import read_table
+from millrace.storage import fit_ready, read_table
 
 # Settings of the rating factorisation.
 RANK, MAX_ITER, REG_PARAM = 10, 10, 0.01
@@ -39,7 +39,7 @@ class AlsRun:
 
 def als_run(spark: SparkSession, folder: str) -> AlsRun:
     train, test = rating_split(spark, folder)
-    train = train.cache()
+    train = fit_ready(train)
     model = R.fit_als(train, rank=RANK, max_iter=MAX_ITER, reg_param=REG_PARAM)
     return AlsRun(model, train, test)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions.keys import keyed_split
 from millrace.functions.text import nonword_tokens, whitespace_tokens, word_runs
 from millrace.operators import text as T
-from millrace.storage import read_table
+from millrace.storage import fit_ready, read_table
 
 SMALL_BUCKETS = 20
 WIDE_BUCKETS = 262144
@@ -97,7 +97,7 @@ def text_classifier(spark: SparkSession, folder: str, num_buckets: int = WIDE_BU
     train, test = keyed_split(docs, F.col("sentence_id"), 0.7, "42")
     hashed_train = T.hash_terms(train, "words", num_buckets)
     idf = T.fit_idf(hashed_train)
-    features = idf.transform(hashed_train).cache()
+    features = fit_ready(idf.transform(hashed_train))
     model = LogisticRegression(featuresCol="tfidf_vector", labelCol="label", maxIter=max_iter,
                                regParam=reg_param).fit(features)
     features.unpersist()
