@@ -22,16 +22,19 @@ WHITESPACE_CLASS = "[ \\t\\n\\x0B\\f\\r]"
 NON_WORD_CLASS = "[^a-z0-9_]"
 WORD_RUN = "[a-z0-9_]+"
 
-_EMPTY = F.array().cast("array<string>")
+
+
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def whitespace_tokens(text: Column) -> Column:
     lowered = F.lower(text)
     without_tail = F.regexp_replace(lowered, WHITESPACE_CLASS + "+$", "")
     return (
-        F.when(text.isNull(), _EMPTY)
+        F.when(text.isNull(), _empty())
         .when(lowered == F.lit(""), F.array(F.lit("")))
-        .when(without_tail == F.lit(""), _EMPTY)
+        .when(without_tail == F.lit(""), _empty())
         .otherwise(F.split(without_tail, WHITESPACE_CLASS, -1))
     )
 
