@@ -33,8 +33,11 @@ def score_counts(scored: DataFrame, score: str, label: str, num_buckets: int = 0
     if num_buckets <= 0:
         num_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     edges = _bucket_edges(rows, "threshold", num_buckets)
-    bucketed = Bucketizer(splits=edges, inputCol="threshold", outputCol="bucket",
-                          handleInvalid="keep").transform(per_score)
+    if len(edges) > 2:
+        bucketed = Bucketizer(splits=edges, inputCol="threshold", outputCol="bucket",
+                              handleInvalid="keep").transform(per_score)
+    else:
+        bucketed = per_score.withColumn("bucket", F.lit(0.0))
 
     # One row per bucket: its counts, and the counts of every higher-scoring bucket.
     higher = Window.orderBy(F.col("bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
