@@ -21,16 +21,20 @@ from millrace.storage import checkpoint_root, fit_ready
 
 def fit_als(ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg_param: float = 0.01,
             seed: int = 42, user: str = "user_id", item: str = "movie_id",
-            rating: str = "rating") -> ALSModel:
+            rating: str = "rating", num_blocks: int | None = None) -> ALSModel:
     """Explicit ALS; cold users or movies are dropped at prediction time.
 
-    Lineage is cut every few iterations into the session's checkpoint folder, so a lost
-    executor does not replay the whole factorisation.
+    User and movie factors are split into ``num_blocks`` blocks each (default: the input's
+    partition count, which :func:`millrace.storage.fit_ready` sizes by rows), so the work per
+    iteration grows with the data rather than being fixed. Lineage is cut every few iterations
+    into the session's checkpoint folder, so a lost executor does not replay the whole
+    factorisation.
     """
     checkpoint_root(ratings.sparkSession)
+    blocks = num_blocks or max(1, ratings.rdd.getNumPartitions())
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, userCol=user, itemCol=item,
               ratingCol=rating, coldStartStrategy="drop", seed=seed, checkpointInterval=5,
-              nonnegative=False, implicitPrefs=False)
+              nonnegative=False, implicitPrefs=False, numUserBlocks=blocks, numItemBlocks=blocks)
     return als.fit(ratings)
 
 

@@ -14,7 +14,7 @@ from millrace.functions.parsing import strip_one_cr
 from millrace.operators import classify as C
 from millrace.operators import metrics as M
 from millrace.operators.features import fit_label_index
-from millrace.sources.lines import labeled_points, points_parsed, sonar_parsed
+from millrace.sources.lines import labeled_points, points_parsed, sonar_parsed, valid_rows
 from millrace.sources.tables import usable_labeled
 from millrace.storage import fit_ready, read_table
 
@@ -132,9 +132,8 @@ def decision_tree_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def sonar_rows(spark: SparkSession, folder: str) -> DataFrame:
     parsed = sonar_parsed(read_table(spark, folder, "sonar_lines"))
-    return parsed.where(F.col("reason").isNull()).select(
-        strip_one_cr(F.col("line")).alias("line"), "label",
-        array_to_vector("readings").alias("features_vec"))
+    rows = valid_rows(parsed, [strip_one_cr(F.col("line")).alias("line"), "label", "readings"])
+    return rows.select("line", "label", array_to_vector("readings").alias("features_vec"))
 
 
 def random_forest_run(spark: SparkSession, folder: str) -> TreeRun:
