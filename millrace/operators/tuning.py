@@ -11,9 +11,9 @@ import itertools
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (LogisticRegression, LogisticRegressionModel,
+                                       RandomForestClassifier)
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,33 +22,50 @@ from millrace.functions.keys import fold_of
 
 @dataclass
 class CrossValidated:
-    model: CrossValidatorModel
-    results: DataFrame   # candidate, <params...>, mean_f1
+    best_model: LogisticRegressionModel   # the winner refitted on all training rows
+    results: DataFrame                    # candidate, elastic_net, reg_param, mean_f1
 
 
 def cross_validate_logistic(train: DataFrame, key: str, features: str, label: str,
                             elastic_net: list[float], reg_params: list[float], num_folds: int = 3,
                             max_iter: int = 50, family: str = "multinomial",
-                            parallelism: int = 6, seed: str = "folds:42") -> CrossValidated:
+                            parallelism: int = 8, seed: str = "folds:42") -> CrossValidated:
     """Score every (elastic_net, reg_param) pair by mean weighted F1 over seeded folds of ``key``.
 
     Candidates are numbered with the regularisation varying fastest; the best mean wins and ties
-    go to the earlier candidate. The winner is refitted on all of ``train``.
+    go to the earlier candidate. All (candidate, fold) fits run concurrently as separate Spark
+    jobs; the winner is then refitted on all of ``train``.
     """
-    lr = LogisticRegression(featuresCol=features, labelCol=label, maxIter=max_iter, family=family)
-    grid = (ParamGridBuilder().addGrid(lr.elasticNetParam, elastic_net)
-            .addGrid(lr.regParam, reg_params).build())
+    grid = [(e, r) for e in elastic_net for r in reg_params]
     evaluator = MulticlassClassificationEvaluator(labelCol=label, predictionCol="prediction",
                                                   metricName="f1")
     data = train.withColumn("_fold", fold_of(F.col(key), num_folds, seed))
-    cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=evaluator,
-                        foldCol="_fold", numFolds=num_folds, parallelism=parallelism)
-    model = cv.fit(data)
-    spark = train.sparkSession
-    rows = [(i, float(pm[lr.elasticNetParam]), float(pm[lr.regParam]), float(m))
-            for i, (pm, m) in enumerate(zip(grid, model.avgMetrics))]
-    results = spark.createDataFrame(rows, "candidate int, elastic_net double, reg_param double, mean_f1 double")
-    return CrossValidated(model, results)
+    folds = [(data.where(F.col("_fold") != f).cache(), data.where(F.col("_fold") == f).cache())
+             for f in range(num_folds)]
+
+    def estimator(e, r):
+        return LogisticRegression(featuresCol=features, labelCol=label, maxIter=max_iter,
+                                  family=family, elasticNetParam=e, regParam=r)
+
+    def score(job):
+        c, f = job
+        fit_on, held_out = folds[f]
+        model = estimator(*grid[c]).fit(fit_on)
+        return c, evaluator.evaluate(model.transform(held_out))
+
+    jobs = [(c, f) for c in range(len(grid)) for f in range(num_folds)]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        scores = list(pool.map(score, jobs))
+    for fit_on, held_out in folds:
+        fit_on.unpersist()
+        held_out.unpersist()
+    means = [sum(v for c2, v in scores if c2 == c) / num_folds for c in range(len(grid))]
+    best = max(range(len(grid)), key=lambda c: (means[c], -c))
+    best_model = estimator(*grid[best]).fit(train)
+    rows = [(c, float(e), float(r), float(means[c])) for c, (e, r) in enumerate(grid)]
+    results = train.sparkSession.createDataFrame(
+        rows, "candidate int, elastic_net double, reg_param double, mean_f1 double")
+    return CrossValidated(best_model, results)
 
 
 # ---------------------------------------------------------------- forest grid

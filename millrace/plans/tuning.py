@@ -50,7 +50,7 @@ def specimen_tuning(spark: SparkSession, folder: str) -> SpecimenTuning:
     train = fit_ready(train)
     cv = TU.cross_validate_logistic(train, "specimen_id", "features_vec", "indexed_label",
                                     ELASTIC_NET, REG_PARAMS, num_folds=3, max_iter=50)
-    best = cv.model.bestModel
+    best = cv.best_model
     decoded = F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("prediction").cast("int") + 1)
     predictions = best.transform(test).select("specimen_id", F.col("label").alias("species"),
                                               decoded.alias("predicted_species"))
