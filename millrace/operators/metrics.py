@@ -83,24 +83,29 @@ def _rate(count: Column, total: Column) -> Column:
     return F.when(total > 0, count / total).otherwise(F.lit(0.0))
 
 
-def _end_points(spark, last_point: DataFrame) -> DataFrame:
-    """(0, 0) before the curve and (1, 1) after it; ``last_point`` holds one row ``n``."""
-    start = spark.range(1).select(F.lit(0).cast("bigint").alias("point"),
-                                  F.lit(None).cast("double").alias("threshold"),
-                                  F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
-    end = last_point.select((F.col("n") + 1).cast("bigint").alias("point"),
-                            F.lit(None).cast("double").alias("threshold"),
-                            F.lit(1.0).alias("fpr"), F.lit(1.0).alias("tpr"))
-    return start.unionByName(end)
+def _with_end_points(points: DataFrame, last_point: Column) -> DataFrame:
+    """Add (0, 0) before a curve and (1, 1) after it, in the same pass over the curve.
+
+    ``points`` has ``point, threshold, fpr, tpr`` with points numbered from 1; the row numbered 1
+    also emits point 0 and point ``last_point + 1`` (both with a null threshold).
+    """
+    none = F.lit(None).cast("double")
+    me = F.struct(F.col("point").cast("bigint").alias("point"), F.col("threshold").alias("threshold"),
+                  F.col("fpr").alias("fpr"), F.col("tpr").alias("tpr"))
+    start = F.struct(F.lit(0).cast("bigint").alias("point"), none.alias("threshold"),
+                     F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
+    end = F.struct((last_point + 1).cast("bigint").alias("point"), none.alias("threshold"),
+                   F.lit(1.0).alias("fpr"), F.lit(1.0).alias("tpr"))
+    rows = F.when(F.col("point") == 1, F.array(start, me, end)).otherwise(F.array(me))
+    return points.select(F.inline(rows))
 
 
 def roc_curve(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """``point, threshold, fpr, tpr``: (0, 0), one point per distinct score, then (1, 1)."""
     counts = score_counts(scored, score, label)
-    inner = counts.select("point", "threshold", _rate(F.col("fp"), F.col("N")).alias("fpr"),
+    inner = counts.select("point", "threshold", "D", _rate(F.col("fp"), F.col("N")).alias("fpr"),
                           _rate(F.col("tp"), F.col("P")).alias("tpr"))
-    last = counts.agg(F.coalesce(F.max("point"), F.lit(0)).alias("n"))
-    return inner.unionByName(_end_points(scored.sparkSession, last))
+    return _with_end_points(inner, F.col("D"))
 
 
 def area_under_roc(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
@@ -142,15 +147,16 @@ def approx_roc_curve(scored: DataFrame, score: str = "score", label: str = "labe
     """
     c = score_counts(scored, score, label)
     d = F.col("D")
-    runs = (c.withColumn("run", F.floor((F.col("point") - 1) * F.least(d, F.lit(max_runs)) / d))
+    runs_total = F.least(d, F.lit(max_runs))
+    runs = (c.withColumn("run", F.floor((F.col("point") - 1) * runs_total / d))
             .groupBy("run")
             .agg(F.max("threshold").alias("threshold"), F.max("tp").alias("tp"),
-                 F.max("fp").alias("fp"), F.first("P").alias("P"), F.first("N").alias("N")))
-    inner = runs.select((F.col("run") + 1).cast("bigint").alias("point"), "threshold",
+                 F.max("fp").alias("fp"), F.first("P").alias("P"), F.first("N").alias("N"),
+                 F.first(runs_total).alias("R")))
+    inner = runs.select((F.col("run") + 1).cast("bigint").alias("point"), "threshold", "R",
                         _rate(F.col("fp"), F.col("N")).alias("fpr"),
                         _rate(F.col("tp"), F.col("P")).alias("tpr"))
-    n_runs = runs.agg(F.count(F.lit(1)).alias("n"))
-    return inner.unionByName(_end_points(scored.sparkSession, n_runs))
+    return _with_end_points(inner, F.col("R"))
 
 
 def trapezoid_area(curve: DataFrame) -> DataFrame:
