@@ -16,7 +16,7 @@ from millrace.operators import metrics as M
 from millrace.operators.features import fit_label_index
 from millrace.sources.lines import labeled_points, points_parsed, sonar_parsed, valid_rows
 from millrace.sources.tables import usable_labeled
-from millrace.storage import fit_ready, read_table
+from millrace.storage import checkpoint_root, fit_ready, read_table
 
 # Settings of the elastic-net point classifier.
 LOGREG_POINTS = dict(maxIter=10, regParam=0.3, elasticNetParam=0.8, fitIntercept=True,
@@ -159,6 +159,7 @@ def tree_model_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def boosted_trees_run(spark: SparkSession, folder: str) -> TreeRun:
     """Ten rounds of logistic-loss boosted trees (depth 5); slots with at most 2 values are categorical."""
+    checkpoint_root(spark)  # boosting cuts its lineage into the shared checkpoint folder
     pts = labeled_points(read_table(spark, folder, "point_lines")).where(F.col("label").isin(0, 1))
     rows = fit_ready(pts.withColumn("features_vec", array_to_vector(F.array("x0", "x1"))))
     train, test = keyed_split(rows, F.col("line"), 0.7, "42")

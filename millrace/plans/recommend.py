@@ -146,3 +146,15 @@ def co_liked_movie_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return (pairs.join(a, "movie_a").join(b, "movie_b").select(
         "movie_a", "movie_b", "both", (F.col("both") / F.lit(float(num_users))).alias("support"),
         (F.col("both") * F.lit(float(num_users)) / (F.col("likers_a") * F.col("likers_b"))).alias("lift")))
+
+
+def als_vs_baseline_rmse(spark: SparkSession, folder: str) -> DataFrame:
+    """``rows, als_rmse, baseline_rmse``: the factor model and the movie-mean baseline scored on
+    the same held-out pairs (those with both a user and a movie factor), so the two errors are
+    directly comparable."""
+    run = als_run(spark, folder)
+    means = run.train.groupBy("movie_id").agg(F.avg("rating").alias("baseline"))
+    scored = R.predict(run.model, run.test).join(means, "movie_id", "left")
+    err = lambda c: F.pow(F.col("rating") - F.col(c).cast("double"), 2)
+    return scored.agg(F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(err("prediction"))).alias("als_rmse"),
+                      F.sqrt(F.avg(err("baseline"))).alias("baseline_rmse"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions.keys import keyed_split
 from millrace.functions.text import nonword_tokens, whitespace_tokens, word_runs
 from millrace.operators import text as T
+from millrace.operators.metrics import area_under_roc
 from millrace.storage import fit_ready, read_table
 
 SMALL_BUCKETS = 20
@@ -110,3 +111,9 @@ def text_classifier(spark: SparkSession, folder: str, num_buckets: int = WIDE_BU
 
 def text_classifier_job(spark: SparkSession, folder: str) -> DataFrame:
     return text_classifier(spark, folder)[0]
+
+
+def text_classifier_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """``positives, negatives, auc`` of the TF-IDF sentence classifier on its held-out rows."""
+    scored = text_classifier(spark, folder)[0]
+    return area_under_roc(scored.select(F.col("probability").alias("score"), "label"))

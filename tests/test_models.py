@@ -130,3 +130,13 @@ def test_cross_validation_scores_each_candidate(spark, sf001):
     best = max(cands, key=lambda r: (r["mean_f1"], -r["candidate"]))
     winner = run.winner.first()
     assert (winner["elastic_net"], winner["reg_param"]) == (best["elastic_net"], best["reg_param"])
+
+
+def test_added_comparisons(spark, sf001):
+    from millrace.plans import text as PTX
+    cmp = PR.als_vs_baseline_rmse(spark, sf001).first()
+    heldout = PR.als_heldout_rmse(spark, sf001).first()
+    assert cmp["rows"] == heldout["rows"] and math.isclose(cmp["als_rmse"], heldout["rmse"], rel_tol=1e-9)
+    assert cmp["baseline_rmse"] >= 0
+    auc = PTX.text_classifier_auc(spark, sf001).first()
+    assert auc["auc"] > 0.5 and auc["positives"] > 0 and auc["negatives"] > 0
