@@ -7,9 +7,13 @@ Ids must fit in 32 bits, which the rating readers check up front.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,3 +134,59 @@ def item_mean_baseline(train: DataFrame, test: DataFrame, item: str = "movie_id"
         F.count_if(F.col("prediction").isNotNull()).alias("rows"),
         F.count_if(F.col("prediction").isNull()).alias("dropped"),
         F.sqrt(F.avg(F.pow(F.col(rating) - F.col("prediction"), 2))).alias("rmse"))
+
+
+DENSE_PAIR_LIMIT = 4096  # frequent movies counted in a per-task matrix; above this, a keyed join
+
+
+def co_liked_pairs(ratings: DataFrame, like_at_least: float, min_share: float) -> DataFrame:
+    """``movie_a, movie_b, both, support, lift`` for movie pairs liked by at least
+    ``ceil(min_share * U)`` users, U = users with any rating.
+
+    Only movies that are themselves liked often enough can be in such a pair. Each task adds up
+    the co-like counts of its users' frequent movies in a matrix (frequent movies x frequent
+    movies), so no row per pair and user is ever shuffled; the per-task matrices are then summed
+    by pair. With more frequent movies than ``DENSE_PAIR_LIMIT`` the pairs are counted exactly
+    by a join on the user instead.
+    """
+    spark = ratings.sparkSession
+    num_users = ratings.select("user_id").distinct().count()
+    min_count = math.ceil(min_share * num_users - 1e-9)
+    likes = (ratings.where(F.col("rating") >= like_at_least)
+             .select("user_id", "movie_id").distinct())
+    likers = (likes.groupBy("movie_id").agg(F.count(F.lit(1)).alias("likers"))
+              .where(F.col("likers") >= max(min_count, 1)))
+    frequent = likers.orderBy("movie_id").collect()
+    if len(frequent) < 2:
+        return spark.createDataFrame([], "movie_a bigint, movie_b bigint, both bigint, support double, lift double")
+    index = spark.createDataFrame([(r["movie_id"], i, r["likers"]) for i, r in enumerate(frequent)],
+                                  "movie_id bigint, idx int, likers bigint")
+    tagged = likes.join(F.broadcast(index.select("movie_id", "idx")), "movie_id")
+    if len(frequent) <= DENSE_PAIR_LIMIT:
+        size = len(frequent)
+        per_user = tagged.groupBy("user_id").agg(F.collect_list("idx").alias("idx"))
+
+        def matrix_counts(batches):
+            counts = np.zeros((size, size), dtype=np.int64)
+            for pdf in batches:
+                for idx in pdf["idx"]:
+                    a = np.asarray(idx, dtype=np.int64)
+                    counts[a[:, None], a[None, :]] += 1
+            ia, ib = np.nonzero(np.triu(counts, 1))
+            yield pd.DataFrame({"a": ia.astype(np.int32), "b": ib.astype(np.int32),
+                                "both": counts[ia, ib]})
+
+        pairs = (per_user.mapInPandas(matrix_counts, "a int, b int, both long")
+                 .groupBy("a", "b").agg(F.sum("both").alias("both")))
+    else:
+        left = tagged.select("user_id", F.col("idx").alias("a"))
+        right = tagged.select("user_id", F.col("idx").alias("b"))
+        pairs = (left.join(right, "user_id").where(F.col("a") < F.col("b"))
+                 .groupBy("a", "b").agg(F.count(F.lit(1)).alias("both")))
+    ia = index.select(F.col("idx").alias("a"), F.col("movie_id").alias("movie_a"), F.col("likers").alias("la"))
+    ib = index.select(F.col("idx").alias("b"), F.col("movie_id").alias("movie_b"), F.col("likers").alias("lb"))
+    u = F.lit(float(num_users))
+    return (pairs.where(F.col("both") >= min_count).join(F.broadcast(ia), "a").join(F.broadcast(ib), "b")
+            .select("movie_a", "movie_b", F.col("both").cast("bigint").alias("both"),
+                    (F.col("both") / u).alias("support"),
+                    (F.col("both") * u / (F.col("la") * F.col("lb"))).alias("lift")))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.keys import keyed_split
-from millrace.operators import patterns as P
 from millrace.operators import recommend as R
 from millrace.operators.metrics import rmse
 from millrace.operators.prepare import distinct_key_subset
@@ -125,27 +124,9 @@ PAIR_SUPPORT = 0.1
 
 
 def co_liked_movie_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Movie pairs liked (rating >= 4) by at least 10% of all users, with support and lift.
-
-    Each user is one transaction of liked movies (users without likes are empty transactions
-    and still count); FP-growth finds the frequent pairs without listing every pair a user
-    likes.
-    """
+    """Movie pairs liked (rating >= 4) by at least 10% of all users, with support and lift."""
     ratings = read_ratings(read_table(spark, folder, "rating_lines"))
-    liked = F.when(F.col("rating") >= LIKE_AT_LEAST, F.col("movie_id"))
-    users = ratings.groupBy("user_id").agg(F.array_sort(F.collect_set(liked)).alias("items")).cache()
-    num_users = users.count()
-    mined = P.mine(users, PAIR_SUPPORT, 1.0)
-    singles = mined.itemsets.where(F.size("items") == 1).select(
-        F.col("items").getItem(0).alias("movie"), F.col("freq").alias("likers"))
-    pairs = mined.itemsets.where(F.size("items") == 2).select(
-        F.col("items").getItem(0).alias("movie_a"), F.col("items").getItem(1).alias("movie_b"),
-        F.col("freq").alias("both"))
-    a = singles.select(F.col("movie").alias("movie_a"), F.col("likers").alias("likers_a"))
-    b = singles.select(F.col("movie").alias("movie_b"), F.col("likers").alias("likers_b"))
-    return (pairs.join(a, "movie_a").join(b, "movie_b").select(
-        "movie_a", "movie_b", "both", (F.col("both") / F.lit(float(num_users))).alias("support"),
-        (F.col("both") * F.lit(float(num_users)) / (F.col("likers_a") * F.col("likers_b"))).alias("lift")))
+    return R.co_liked_pairs(ratings, LIKE_AT_LEAST, PAIR_SUPPORT)
 
 
 def als_vs_baseline_rmse(spark: SparkSession, folder: str) -> DataFrame:
