@@ -143,11 +143,11 @@ def forest_grid_search(data: DataFrame, key: str, features: str, label: str,
         c, f = job
         fit_on, scored_on = folds[f]
         model = forest_estimator(candidates[c], features, label).setMaxMemoryInMB(1024).fit(fit_on)
-        acc = (model.transform(scored_on).groupBy("_side")
-               .agg(F.avg((F.col("prediction") == F.col(label)).cast("double")).alias("acc"))
-               .collect())
-        got = {r["_side"]: float(r["acc"]) for r in acc}
-        return c, f, got.get("train", 0.0), got.get("validation", 0.0)
+        correct = (F.col("prediction") == F.col(label)).cast("double")
+        acc = model.transform(scored_on).agg(
+            F.avg(F.when(F.col("_side") == "train", correct)).alias("train"),
+            F.avg(F.when(F.col("_side") == "validation", correct)).alias("validation")).first()
+        return c, f, float(acc["train"] or 0.0), float(acc["validation"] or 0.0)
 
     jobs = [(c, f) for c in range(len(candidates)) for f in range(num_folds)]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
