@@ -6,7 +6,6 @@ import random
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from millrace.operators import features as FE

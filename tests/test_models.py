@@ -6,7 +6,6 @@ import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from millrace.operators import classify as C
 from millrace.operators import cluster as K
 from millrace.operators import recommend as R
 from millrace.plans import classify as PC
