@@ -14,6 +14,7 @@ import base64
 import heapq
 import os
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -51,9 +52,10 @@ class PieceEncoder:
         joined, starts, first = piece_starts(texts)
         cuts = starts.tolist()
         pieces = [joined[i:j] for i, j in zip(cuts, cuts[1:])]
-        if len(self.seen) > CACHED_PIECES:
-            self.seen.clear()
         seen = self.seen
+        if len(seen) > CACHED_PIECES:
+            for piece in list(islice(seen, CACHED_PIECES // 2)):
+                del seen[piece]
         if new := list(set(pieces).difference(seen)):
             seen.update(zip(new, self.merge(new)))
         found = []

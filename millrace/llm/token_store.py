@@ -20,6 +20,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -125,6 +126,12 @@ class LibraryEncoder(PieceEncoder):
         return [np.array(one.ids, np.int32).tobytes() for one in found]
 
 
+@lru_cache(1)
+def _worker_encoder(description: str) -> LibraryEncoder:
+    """The encoder of this Python worker, which keeps its pieces from task to task."""
+    return LibraryEncoder(description)
+
+
 def write_token_store(df: DataFrame, tokenizer_json: str, folder: str, end_id: int, key: str = "doc_id", text: str = "text") -> None:
     """Encode ``text`` of every row, append ``end_id`` and write the store to the new folder ``folder``."""
     spark = df.sparkSession
@@ -138,7 +145,7 @@ def write_token_store(df: DataFrame, tokenizer_json: str, folder: str, end_id: i
     ordered = df.select(place.alias("key"), F.col(text).alias("text")).repartitionByRange("key").sortWithinPartitions("key")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, keys, counts = LibraryEncoder(shared.value), [], []
+        encoder, keys, counts = _worker_encoder(shared.value), [], []
         files, root = open_folder(folder)
         name = f"shard-{uuid.uuid4().hex}"
         end = np.array([end_id], kind).tobytes()
