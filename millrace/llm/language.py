@@ -82,8 +82,6 @@ class LanguageModel:
 def fit_kernel(blocks: list[np.ndarray], labels: list[str], landmarks: int, ridge: float) -> LanguageModel:
     """Kernel ridge regression of one-versus-rest answers on ``landmarks`` of the given texts."""
     languages = sorted(set(labels))
-    if not languages:
-        return LanguageModel([], [])
     scaled = [_scaled(block) for block in blocks]
     chosen = np.random.default_rng(7).permutation(len(labels))[:landmarks]
     kernel = sum(part @ part[chosen].T for part in scaled).astype(float)
@@ -120,8 +118,9 @@ def train_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text"
     schema = T.StructType([*fields, T.StructField("letters", T.BooleanType()), T.StructField("bits", T.BinaryType())])
     rows = sorted((r for r in sample.mapInArrow(run, schema).collect() if r.label is not None and r.letters),
                   key=lambda r: (r.place, r.label, r.bits))
-    bits = np.array([np.frombuffer(r.bits, np.uint8) for r in rows], np.uint8).reshape(len(rows), -1)
-    seen = np.unpackbits(bits, axis=1).astype(bool) if rows else np.zeros((0, sum(SLOTS.values())), bool)
+    if not rows:
+        return LanguageModel([], [])
+    seen = np.unpackbits(np.array([np.frombuffer(r.bits, np.uint8) for r in rows]), axis=1).astype(bool)
     return fit_kernel(np.split(seen, np.cumsum(list(SLOTS.values()))[:-1], axis=1), [r.label for r in rows], landmarks, ridge)
 
 
