@@ -23,14 +23,13 @@ NON_WORD_CLASS = "[^a-z0-9_]"
 WORD_RUN = "[a-z0-9_]+"
 
 
-
 def _empty() -> Column:
     return F.array().cast("array<string>")
 
 
 def whitespace_tokens(text: Column) -> Column:
     lowered = F.lower(text)
-    without_tail = F.regexp_replace(lowered, WHITESPACE_CLASS + "+$", "")
+    without_tail = F.regexp_replace(lowered, WHITESPACE_CLASS + r"+\z", "")
     return (
         F.when(text.isNull(), _empty())
         .when(lowered == F.lit(""), F.array(F.lit("")))

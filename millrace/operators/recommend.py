@@ -11,9 +11,6 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,20 +22,18 @@ from millrace.storage import checkpoint_root, fit_ready
 
 def fit_als(ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg_param: float = 0.01,
             seed: int = 42, user: str = "user_id", item: str = "movie_id",
-            rating: str = "rating", num_blocks: int | None = None) -> ALSModel:
+            rating: str = "rating", num_blocks: int = 8) -> ALSModel:
     """Explicit ALS; cold users or movies are dropped at prediction time.
 
-    User and movie factors are split into ``num_blocks`` blocks each (default: the input's
-    partition count, which :func:`millrace.storage.fit_ready` sizes by rows), so the work per
-    iteration grows with the data rather than being fixed. Lineage is cut every few iterations
+    User and movie factors are split into ``num_blocks`` blocks each; a cluster wants about one
+    block per core. Lineage is cut every few iterations
     into the session's checkpoint folder, so a lost executor does not replay the whole
     factorisation.
     """
     checkpoint_root(ratings.sparkSession)
-    blocks = num_blocks or max(1, ratings.rdd.getNumPartitions())
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, userCol=user, itemCol=item,
               ratingCol=rating, coldStartStrategy="drop", seed=seed, checkpointInterval=5,
-              nonnegative=False, implicitPrefs=False, numUserBlocks=blocks, numItemBlocks=blocks)
+              nonnegative=False, implicitPrefs=False, numUserBlocks=num_blocks, numItemBlocks=num_blocks)
     return als.fit(ratings)
 
 
@@ -107,7 +102,7 @@ def cross_validate_als(train: DataFrame, candidates: list[AlsCandidate], num_fol
         model = fit_als(data.where(F.col("_fold") != f), rank=cand.rank, max_iter=max_iter,
                         reg_param=cand.reg_param, seed=seed)
         r = rmse(predict(model, data.where(F.col("_fold") == f)), "rating", "prediction").first()
-        return c, f, float(r["rmse"] or 0.0), int(r["rows"])
+        return c, f, r["rmse"], int(r["rows"])
 
     jobs = [(c, f) for c in range(len(candidates)) for f in range(num_folds)]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
@@ -116,7 +111,8 @@ def cross_validate_als(train: DataFrame, candidates: list[AlsCandidate], num_fol
     rows = []
     for c, cand in enumerate(candidates):
         mine = [r for r in results if r[0] == c]
-        rows.append((c, cand.rank, float(cand.reg_param), sum(r[2] for r in mine) / len(mine),
+        errors = [r[2] for r in mine if r[3]]  # a fold without any scored pair has no error
+        rows.append((c, cand.rank, float(cand.reg_param), sum(errors) / len(errors) if errors else None,
                      sum(r[3] for r in mine) / len(mine)))
     return spark.createDataFrame(rows, "candidate int, rank int, reg_param double, "
                                        "mean_rmse double, scored_pairs double")
@@ -136,57 +132,28 @@ def item_mean_baseline(train: DataFrame, test: DataFrame, item: str = "movie_id"
         F.sqrt(F.avg(F.pow(F.col(rating) - F.col("prediction"), 2))).alias("rmse"))
 
 
-DENSE_PAIR_LIMIT = 4096  # frequent movies counted in a per-task matrix; above this, a keyed join
-
-
 def co_liked_pairs(ratings: DataFrame, like_at_least: float, min_share: float) -> DataFrame:
     """``movie_a, movie_b, both, support, lift`` for movie pairs liked by at least
     ``ceil(min_share * U)`` users, U = users with any rating.
 
-    Only movies that are themselves liked often enough can be in such a pair. Each task adds up
-    the co-like counts of its users' frequent movies in a matrix (frequent movies x frequent
-    movies), so no row per pair and user is ever shuffled; the per-task matrices are then summed
-    by pair. With more frequent movies than ``DENSE_PAIR_LIMIT`` the pairs are counted exactly
-    by a join on the user instead.
+    Only movies that are themselves liked often enough can be in such a pair. Each user's frequent
+    liked movies are sorted into an array, the pairs within it are counted, and partial counts are
+    summed by pair, so no user's likes are ever joined with themselves.
     """
-    spark = ratings.sparkSession
     num_users = ratings.select("user_id").distinct().count()
-    min_count = math.ceil(min_share * num_users - 1e-9)
+    min_count = max(math.ceil(min_share * num_users - 1e-9), 1)
     likes = (ratings.where(F.col("rating") >= like_at_least)
              .select("user_id", "movie_id").distinct())
     likers = (likes.groupBy("movie_id").agg(F.count(F.lit(1)).alias("likers"))
-              .where(F.col("likers") >= max(min_count, 1)))
-    frequent = likers.orderBy("movie_id").collect()
-    if len(frequent) < 2:
-        return spark.createDataFrame([], "movie_a bigint, movie_b bigint, both bigint, support double, lift double")
-    index = spark.createDataFrame([(r["movie_id"], i, r["likers"]) for i, r in enumerate(frequent)],
-                                  "movie_id bigint, idx int, likers bigint")
-    tagged = likes.join(F.broadcast(index.select("movie_id", "idx")), "movie_id")
-    if len(frequent) <= DENSE_PAIR_LIMIT:
-        size = len(frequent)
-        per_user = tagged.groupBy("user_id").agg(F.collect_list("idx").alias("idx"))
-
-        def matrix_counts(batches):
-            counts = np.zeros((size, size), dtype=np.int64)
-            for pdf in batches:
-                for idx in pdf["idx"]:
-                    a = np.asarray(idx, dtype=np.int64)
-                    counts[a[:, None], a[None, :]] += 1
-            ia, ib = np.nonzero(np.triu(counts, 1))
-            yield pd.DataFrame({"a": ia.astype(np.int32), "b": ib.astype(np.int32),
-                                "both": counts[ia, ib]})
-
-        pairs = (per_user.mapInPandas(matrix_counts, "a int, b int, both long")
-                 .groupBy("a", "b").agg(F.sum("both").alias("both")))
-    else:
-        left = tagged.select("user_id", F.col("idx").alias("a"))
-        right = tagged.select("user_id", F.col("idx").alias("b"))
-        pairs = (left.join(right, "user_id").where(F.col("a") < F.col("b"))
-                 .groupBy("a", "b").agg(F.count(F.lit(1)).alias("both")))
-    ia = index.select(F.col("idx").alias("a"), F.col("movie_id").alias("movie_a"), F.col("likers").alias("la"))
-    ib = index.select(F.col("idx").alias("b"), F.col("movie_id").alias("movie_b"), F.col("likers").alias("lb"))
-    u = F.lit(float(num_users))
-    return (pairs.where(F.col("both") >= min_count).join(F.broadcast(ia), "a").join(F.broadcast(ib), "b")
-            .select("movie_a", "movie_b", F.col("both").cast("bigint").alias("both"),
-                    (F.col("both") / u).alias("support"),
-                    (F.col("both") * u / (F.col("la") * F.col("lb"))).alias("lift")))
+              .where(F.col("likers") >= min_count))
+    liked = F.array_sort(F.collect_list("movie_id"))
+    per_user = likes.join(likers.select("movie_id"), "movie_id").groupBy("user_id").agg(liked.alias("movies"))
+    first = per_user.select("movies", F.posexplode("movies").alias("place", "movie_a"))
+    pairs = (first.select("movie_a", F.explode(F.slice("movies", F.col("place") + 2, F.size("movies"))).alias("movie_b"))
+             .groupBy("movie_a", "movie_b").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= min_count))
+    a = likers.select(F.col("movie_id").alias("movie_a"), F.col("likers").alias("likers_a"))
+    b = likers.select(F.col("movie_id").alias("movie_b"), F.col("likers").alias("likers_b"))
+    users = F.lit(float(num_users))
+    return (pairs.join(a, "movie_a").join(b, "movie_b")
+            .select(F.col("movie_a").cast("bigint"), F.col("movie_b").cast("bigint"), "both", (F.col("both") / users).alias("support"),
+                    (F.col("both") * users / (F.col("likers_a").cast("double") * F.col("likers_b"))).alias("lift")))

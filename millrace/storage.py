@@ -58,13 +58,9 @@ def materialize(df: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def fit_ready(df: DataFrame, rows_per_partition: int = 250_000) -> DataFrame:
-    """Cache a training table in ``ceil(rows / rows_per_partition)`` partitions.
+def fit_ready(df: DataFrame) -> DataFrame:
+    """Cache a training table for the many passes of an iterative learner, in its own partitions.
 
-    Iterative learners make one pass (one job) per iteration; on a small table the cost of a
-    pass is its number of tasks, on a large one it is the rows per task. Sizing partitions by
-    rows serves both. The table is cached (memory, spilling to disk) for the passes to share.
+    The cache fills during the first pass and spills to disk; callers release it after use.
     """
-    rows = df.count()
-    parts = max(1, -(-rows // rows_per_partition))
-    return df.repartition(parts).persist()
+    return df.persist()
