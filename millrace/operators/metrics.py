@@ -112,13 +112,13 @@ def area_under_roc(scored: DataFrame, score: str = "score", label: str = "label"
     """``positives, negatives, auc``: trapezoid area of the exact ROC curve (ties count half)."""
     counts = score_counts(scored, score, label)
     # Each distinct score moves fpr by neg/N and tpr from (tp - pos)/P to tp/P.
-    piece = F.col("neg") * (F.col("tp") - F.col("pos") / 2.0)
+    piece = F.col("neg").cast("double") * (F.col("tp") - F.col("pos") / 2.0)
     return counts.agg(F.first("P").alias("positives"), F.first("N").alias("negatives"),
                       F.sum(piece).alias("_area")).select(
         F.coalesce("positives", F.lit(0)).cast("bigint").alias("positives"),
         F.coalesce("negatives", F.lit(0)).cast("bigint").alias("negatives"),
         F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-               F.col("_area") / (F.col("positives") * F.col("negatives")))
+               F.col("_area") / F.col("positives") / F.col("negatives"))
         .otherwise(F.lit(0.0)).alias("auc"))
 
 
@@ -184,12 +184,12 @@ def apply_threshold(scored: DataFrame, probability: str = "probability", thresho
 
 
 def accuracy_error(predicted: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """``rows, correct, accuracy, test_error`` of a predicted label column."""
+    """``rows, correct, accuracy, test_error`` of a predicted label column; rates of no rows are null."""
     ok = F.coalesce(F.col(label) == F.col(prediction), F.lit(False))
     return predicted.agg(F.count(F.lit(1)).alias("rows"),
                          F.count_if(ok).alias("correct")).select(
-        "rows", "correct", (F.col("correct") / F.col("rows")).alias("accuracy"),
-        (1.0 - F.col("correct") / F.col("rows")).alias("test_error"))
+        "rows", "correct", F.try_divide("correct", "rows").alias("accuracy"),
+        (1.0 - F.try_divide("correct", "rows")).alias("test_error"))
 
 
 def weighted_f1(predicted: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
