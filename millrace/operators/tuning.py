@@ -11,13 +11,17 @@ import itertools
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import (LogisticRegression, LogisticRegressionModel,
-                                       RandomForestClassifier)
+                                       RandomForestClassificationModel, RandomForestClassifier)
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.keys import fold_of
+from millrace.storage import new_work_folder
 
 
 @dataclass
@@ -39,9 +43,8 @@ def cross_validate_logistic(train: DataFrame, key: str, features: str, label: st
     grid = [(e, r) for e in elastic_net for r in reg_params]
     evaluator = MulticlassClassificationEvaluator(labelCol=label, predictionCol="prediction",
                                                   metricName="f1")
-    data = train.withColumn("_fold", fold_of(F.col(key), num_folds, seed))
-    folds = [(data.where(F.col("_fold") != f).cache(), data.where(F.col("_fold") == f).cache())
-             for f in range(num_folds)]
+    data = train.withColumn("_fold", fold_of(F.col(key), num_folds, seed)).persist()
+    folds = [(data.where(F.col("_fold") != f), data.where(F.col("_fold") == f)) for f in range(num_folds)]
 
     def estimator(e, r):
         return LogisticRegression(featuresCol=features, labelCol=label, maxIter=max_iter,
@@ -56,9 +59,7 @@ def cross_validate_logistic(train: DataFrame, key: str, features: str, label: st
     jobs = [(c, f) for c in range(len(grid)) for f in range(num_folds)]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         scores = list(pool.map(score, jobs))
-    for fit_on, held_out in folds:
-        fit_on.unpersist()
-        held_out.unpersist()
+    data.unpersist()
     means = [sum(v for c2, v in scores if c2 == c) / num_folds for c in range(len(grid))]
     best = max(range(len(grid)), key=lambda c: (means[c], -c))
     best_model = estimator(*grid[best]).fit(train)
@@ -97,14 +98,59 @@ def forest_grid(grid: dict[str, list]) -> list[ForestCandidate]:
 UNLIMITED_DEPTH = 30  # MLlib's deepest allowed tree stands in for "no depth limit"
 
 
-def forest_estimator(c: ForestCandidate, features: str, label: str, seed: int = 42):
-    """MLlib forest for a candidate. A minimum split share ``s`` is approximated by requiring
-    each child to hold at least ``s / 2`` of the weight, which bounds children, not parents."""
-    return RandomForestClassifier(
-        featuresCol=features, labelCol=label, seed=seed, bootstrap=c.bootstrap,
-        impurity=c.criterion, maxDepth=UNLIMITED_DEPTH if c.max_depth is None else c.max_depth,
-        featureSubsetStrategy=str(c.max_features), minInstancesPerNode=c.min_samples_leaf,
-        minWeightFractionPerNode=c.min_samples_split / 2.0, numTrees=c.n_estimators)
+def _depth(candidate: ForestCandidate) -> int:
+    return UNLIMITED_DEPTH if candidate.max_depth is None else candidate.max_depth
+
+
+@dataclass
+class ForestNodes:
+    """The nodes of a fitted forest as arrays; a leaf has feature -1."""
+
+    roots: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    weight: np.ndarray    # share of the tree's training weight that reached the node
+    classes: np.ndarray   # class shares of that weight
+
+    @classmethod
+    def of(cls, model: RandomForestClassificationModel, spark: SparkSession) -> ForestNodes:
+        """Read the node table that saving a model writes."""
+        path = new_work_folder(spark, "forest")
+        model.save(path)
+        table = (spark.read.parquet(f"{path}/data")
+                 .select("treeID", "nodeData.id", "nodeData.leftChild", "nodeData.rightChild", "nodeData.impurityStats",
+                         "nodeData.split.featureIndex", F.get("nodeData.split.leftCategoriesOrThreshold", F.lit(0)).alias("threshold"))
+                 .orderBy("treeID", "id").toArrow().to_pandas())
+        stats = np.stack(table["impurityStats"])
+        totals = stats.sum(axis=1)
+        roots = np.flatnonzero(table["id"].to_numpy() == 0)
+        root = np.repeat(roots, np.diff(np.append(roots, len(table))))
+        inner = table["leftChild"].to_numpy() >= 0
+        return cls(roots, np.where(inner, table["featureIndex"].to_numpy(), -1), table["threshold"].fillna(0.0).to_numpy(),
+                   root + table["leftChild"].to_numpy(), root + table["rightChild"].to_numpy(), totals / totals[root], stats / totals[:, None])
+
+    def predict(self, rows: np.ndarray, depth: int, min_share: float, trees: list[int]) -> dict[int, np.ndarray]:
+        """Class of each row by the first ``n`` trees, for each ``n`` in ``trees``.
+
+        Trees are cut where growth with this depth limit and this least share of weight for a node
+        to be split would have stopped.
+        """
+        votes, found = np.zeros((len(rows), self.classes.shape[1])), {}
+        number = np.arange(len(rows))
+        for tree, root in enumerate(self.roots[:max(trees)], 1):
+            at = np.full(len(rows), root)
+            for _ in range(depth):
+                split = (self.feature[at] >= 0) & (self.weight[at] >= min_share)
+                if not split.any():
+                    break
+                below = rows[number, self.feature[at]] <= self.threshold[at]
+                at = np.where(split, np.where(below, self.low[at], self.high[at]), at)
+            votes += self.classes[at]
+            if tree in trees:
+                found[tree] = votes.argmax(axis=1)
+        return found
 
 
 def with_class_metadata(df: DataFrame, label: str, num_classes: int) -> DataFrame:
@@ -117,48 +163,66 @@ def with_class_metadata(df: DataFrame, label: str, num_classes: int) -> DataFram
 
 def forest_grid_search(data: DataFrame, key: str, features: str, label: str,
                        candidates: list[ForestCandidate], num_folds: int = 3,
-                       parallelism: int = 8, seed: str = "folds:42",
-                       rows_per_partition: int = 200_000) -> DataFrame:
+                       parallelism: int = 8, seed: str = "folds:42") -> DataFrame:
     """``candidate, params, mean_train_score, mean_validation_score`` (accuracy) per candidate.
 
-    Each (candidate, fold) fit is scored on its own training rows and on the held-out fold in
-    one pass. Fold tables are cached once and shared by all fits. Small tables are kept in few
-    partitions, because for them a fit's cost is the number of tasks, not the rows.
+    Candidates that differ only in depth, split share or number of trees come from the same fit: a
+    forest's first trees are a smaller forest, and a tree cut at an ancestor is the tree that stops
+    growing there. So one forest is fitted for each combination of the other parameters and fold,
+    and one pass over the rows scores all candidates that it covers.
     """
     spark = data.sparkSession
-    stats = data.agg(F.count(F.lit(1)).alias("n"), F.max(label).alias("top")).first()
-    num_classes = int(stats["top"] or 0) + 1
-    parts = max(1, -(-int(stats["n"]) // rows_per_partition))
+    num_classes = int(data.agg(F.max(label)).first()[0] or 0) + 1
     tagged = with_class_metadata(
         data.withColumn("_fold", fold_of(F.col(key), num_folds, seed)).select(features, label, "_fold"),
-        label, num_classes).repartition(parts).cache()
-    folds = []
-    for f in range(num_folds):
-        fit_on = tagged.where(F.col("_fold") != f).cache()
-        scored_on = tagged.withColumn("_side", F.when(F.col("_fold") == f, "validation")
-                                      .otherwise("train"))
-        folds.append((fit_on, scored_on))
+        label, num_classes).persist()
+    values = tagged.select(vector_to_array(features).alias("values"), F.col(label).alias("label"), "_fold")
+    groups: dict[tuple, list[int]] = {}
+    for c, cand in enumerate(candidates):
+        groups.setdefault((cand.bootstrap, cand.criterion, cand.max_features, cand.min_samples_leaf), []).append(c)
 
     def run(job):
-        c, f = job
-        fit_on, scored_on = folds[f]
-        model = forest_estimator(candidates[c], features, label).setMaxMemoryInMB(1024).fit(fit_on)
-        correct = (F.col("prediction") == F.col(label)).cast("double")
-        acc = model.transform(scored_on).agg(
-            F.avg(F.when(F.col("_side") == "train", correct)).alias("train"),
-            F.avg(F.when(F.col("_side") == "validation", correct)).alias("validation")).first()
-        return c, f, float(acc["train"] or 0.0), float(acc["validation"] or 0.0)
-
-    jobs = [(c, f) for c in range(len(candidates)) for f in range(num_folds)]
+        (bootstrap, criterion, max_features, leaf), members, fold = job
+        forest = RandomForestClassifier(
+            featuresCol=features, labelCol=label, seed=42, bootstrap=bootstrap, impurity=criterion,
+            maxDepth=max(_depth(candidates[c]) for c in members), featureSubsetStrategy=str(max_features),
+            minInstancesPerNode=leaf, numTrees=max(candidates[c].n_estimators for c in members), maxMemoryInMB=1024)
+        shared = spark.sparkContext.broadcast(ForestNodes.of(forest.fit(tagged.where(F.col("_fold") != fold)), spark))
+        shapes: dict[tuple, dict[int, int]] = {}
+        for c in members:
+            shapes.setdefault((_depth(candidates[c]), candidates[c].min_samples_split), {})[candidates[c].n_estimators] = c
+
+        def score(batches):
+            for pdf in batches:
+                rows, truth, held = np.stack(pdf["values"]), pdf["label"].to_numpy(), pdf["_fold"].to_numpy() == fold
+                hits = []
+                for (depth, share), sizes in shapes.items():
+                    for size, guess in shared.value.predict(rows, depth, share, list(sizes)).items():
+                        hits.append((sizes[size], int((guess == truth)[~held].sum()), int((guess == truth)[held].sum())))
+                yield pd.DataFrame(hits, columns=["c", "train", "held"]).assign(n_train=int((~held).sum()), n_held=int(held.sum()))
+
+        sums = (values.mapInPandas(score, "c int, train long, held long, n_train long, n_held long")
+                .groupBy("c").agg(*(F.sum(n).alias(n) for n in ("train", "held", "n_train", "n_held"))).collect())
+        return [(r["c"], r["train"] / max(r["n_train"], 1), r["held"] / max(r["n_held"], 1)) for r in sums]
+
+    jobs = [(group, members, fold) for group, members in groups.items() for fold in range(num_folds)]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(run, jobs))
-    for fit_on, _ in folds:
-        fit_on.unpersist()
+        scores = [score for found in pool.map(run, jobs) for score in found]
     tagged.unpersist()
     rows = []
     for c, cand in enumerate(candidates):
-        mine = [r for r in results if r[0] == c]
-        rows.append((c, cand.describe(), sum(r[2] for r in mine) / len(mine),
-                     sum(r[3] for r in mine) / len(mine)))
+        mine = [score for score in scores if score[0] == c]
+        if mine:
+            rows.append((c, cand.describe(), sum(x[1] for x in mine) / len(mine), sum(x[2] for x in mine) / len(mine)))
     return spark.createDataFrame(rows, "candidate int, params string, mean_train_score double, "
                                        "mean_validation_score double")
+
+
+def best_candidates(results: DataFrame) -> DataFrame:
+    """``chosen_by, candidate, params, score``: the best candidate by validation and by training score;
+    the lower number wins a tie."""
+    def best(column: str) -> DataFrame:
+        return (results.orderBy(F.desc(column), "candidate").limit(1)
+                .select(F.lit(column).alias("chosen_by"), "candidate", "params", F.col(column).alias("score")))
+
+    return best("mean_validation_score").union(best("mean_train_score"))

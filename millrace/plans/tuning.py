@@ -15,7 +15,7 @@ from millrace.operators import tuning as TU
 from millrace.operators.features import fit_label_index
 from millrace.plans.classify import usable_specimens
 from millrace.sources.tables import complete_array
-from millrace.storage import fit_ready, read_table
+from millrace.storage import fit_ready, new_work_folder, read_table
 
 ELASTIC_NET = [0.2, 0.8]
 REG_PARAMS = [0.01, 0.1, 0.5]
@@ -77,7 +77,10 @@ def digit_rows(spark: SparkSession, folder: str) -> DataFrame:
         F.col("digit").cast("double").alias("label"))
 
 
-def forest_grid_search_job(spark: SparkSession, folder: str) -> DataFrame:
-    candidates = TU.forest_grid(FOREST_GRID)
-    return TU.forest_grid_search(digit_rows(spark, folder), "image_id", "features_vec", "label",
-                                 candidates, num_folds=3)
+def forest_grid_search_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Scores of all candidates; the best two are written to ``best`` in the work folder."""
+    work = work or new_work_folder(spark, "forest-search")
+    results = TU.forest_grid_search(digit_rows(spark, folder), "image_id", "features_vec", "label",
+                                    TU.forest_grid(FOREST_GRID), num_folds=3)
+    TU.best_candidates(results).write.mode("overwrite").parquet(f"{work}/best")
+    return results
