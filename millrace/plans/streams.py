@@ -1,22 +1,43 @@
 """Stream jobs over a captured copy of the message topic (``feed_messages``).
 
-The table is read with the streaming file source and drained (``availableNow``); results land
-in fresh folders below the session's checkpoint folder and are read back as tables.
+The captured topic is dealt into a few files in offset order, each of which is one small batch of
+the stream, and drained (``availableNow``). Results land in ``work``, a fresh folder below the
+session's checkpoint folder unless the caller names one; with the same folder a later run goes on
+where the last one stopped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millrace.storage import new_work_folder
+from millrace.storage import new_work_folder, read_table
 from millrace.streaming import jobs as J
-from millrace.streaming.source import captured_messages
+from millrace.streaming.source import RECEIPT_SCHEMA, captured_messages
 
 
-def land(spark: SparkSession, folder: str) -> J.Landed:
-    work = new_work_folder(spark, "messages")
-    stream = captured_messages(spark, folder, file_glob="feed_messages.parquet")
-    return J.land_messages(stream, f"{work}/table", f"{work}/checkpoint")
+BATCHES = 4
+
+
+def land(spark: SparkSession, folder: str, work: str | None = None) -> J.Landed:
+    """Drain the topic of ``folder``; a folder that was drained into ``work`` before adds nothing twice."""
+    work = work or new_work_folder(spark, "messages")
+    topic = f"{work}/topic"
+    read_table(spark, folder, "feed_messages").repartitionByRange(BATCHES, "kafka_offset").write.mode("append").parquet(topic)
+    return J.land_messages(captured_messages(spark, topic), f"{work}/table", f"{work}/checkpoint")
+
+
+def _land_receipts(spark: SparkSession, folder: str, work: str) -> DataFrame:
+    topic = f"{work}/receipt-log"
+    read_table(spark, folder, "feed_receipts").repartitionByRange(BATCHES, "kafka_offset").write.mode("append").parquet(topic)
+    stream = captured_messages(spark, topic, schema=RECEIPT_SCHEMA).withColumn("created_at", F.col("received_at"))
+    return J.land_messages(stream, f"{work}/receipts", f"{work}/receipts-checkpoint").messages
+
+
+def stream_late_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """``hour, messages, late_messages`` over the message topic and its receipt log."""
+    work = new_work_folder(spark, "late-messages")
+    return J.late_messages(land(spark, folder, work).messages, _land_receipts(spark, folder, work))
 
 
 def ingest_feed_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from millrace.functions.keys import keyed_split
 from millrace.functions.text import nonword_tokens, whitespace_tokens, word_runs
 from millrace.operators import text as T
-from millrace.operators.metrics import area_under_roc
-from millrace.storage import fit_ready, read_table
+from millrace.operators.metrics import area_under_roc, roc_curve
+from millrace.storage import fit_ready, materialize, read_table
 
 SMALL_BUCKETS = 20
 WIDE_BUCKETS = 262144
@@ -113,7 +113,14 @@ def text_classifier_job(spark: SparkSession, folder: str) -> DataFrame:
     return text_classifier(spark, folder)[0]
 
 
+def text_classifier_roc(spark: SparkSession, folder: str) -> DataFrame:
+    """``point, threshold, fpr, tpr``: exact ROC curve of the sentence classifier on its held-out rows."""
+    scored = text_classifier(spark, folder)[0].select(F.col("probability").alias("score"), "label")
+    return roc_curve(materialize(scored, spark, "scores"))
+
+
 def text_classifier_auc(spark: SparkSession, folder: str) -> DataFrame:
     """``positives, negatives, auc`` of the TF-IDF sentence classifier on its held-out rows."""
     scored = text_classifier(spark, folder)[0]
-    return area_under_roc(scored.select(F.col("probability").alias("score"), "label"))
+    scored = materialize(scored.select(F.col("probability").alias("score"), "label"), spark, "scores")
+    return area_under_roc(scored)

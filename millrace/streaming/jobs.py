@@ -22,6 +22,10 @@ from millrace.functions.text import space_words
 from millrace.streaming.source import MESSAGE_KEY
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+IN_MEMORY = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
 def utc_date(ts) -> "F.Column":
     """Calendar date of a timestamp in UTC, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
@@ -45,7 +49,6 @@ class Landed:
     messages: DataFrame      # the landed table (batch reader)
     path: str
     checkpoint: str
-    copies_skipped: int      # copies dropped during this run
 
 
 def land_messages(stream: DataFrame, path: str, checkpoint: str,
@@ -56,6 +59,10 @@ def land_messages(stream: DataFrame, path: str, checkpoint: str,
     With ``trigger_once_available`` the query drains everything available, then stops; a later
     call with the same ``checkpoint`` continues after the last committed batch.
     """
+    # message keys outgrow executor memory, so their state lives in RocksDB unless the session says otherwise
+    settings = stream.sparkSession.conf
+    if settings.get(STATE_STORE, IN_MEMORY) == IN_MEMORY:
+        settings.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     out = (distinct_messages(stream, dedup_horizon)
            .withColumn("event_date", utc_date(F.col("created_at")))
            .withColumn("batch_ts", F.current_timestamp()))
@@ -68,14 +75,14 @@ def land_messages(stream: DataFrame, path: str, checkpoint: str,
         writer = writer.trigger(processingTime=processing_time)
     query = writer.start()
     if not trigger_once_available:
-        return Landed(None, path, checkpoint, 0)
+        return Landed(None, path, checkpoint)
     query.awaitTermination()
-    skipped = 0
-    for p in query.recentProgress:
-        for op in p.get("stateOperators", []) or []:
-            skipped += int((op.get("customMetrics") or {}).get("numDroppedDuplicateRows", 0))
-    messages = stream.sparkSession.read.parquet(path)
-    return Landed(messages, path, checkpoint, skipped)
+    return Landed(stream.sparkSession.read.parquet(path), path, checkpoint)
+
+
+def copies_skipped(received: DataFrame, landed: DataFrame) -> int:
+    """Copies that landing dropped: rows of the received topic less rows of the landed table."""
+    return received.count() - landed.count()
 
 
 MESSAGE_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "msg_key", "value", "created_at",
@@ -128,3 +135,16 @@ def write_per_batch(df: DataFrame, path: str) -> DataFrame:
 def running_word_totals(counts: DataFrame) -> DataFrame:
     """``word, count``: totals over every batch so far (the sum of the per-batch counts)."""
     return counts.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
+
+
+def late_messages(messages: DataFrame, receipts: DataFrame, after_seconds: int = 60) -> DataFrame:
+    """``hour, messages, late_messages``: messages by UTC hour of producer time, and how many of them
+    arrived more than ``after_seconds`` later. A message without a receipt or arrival time is not late.
+
+    Both tables hold each message once; nothing is left out for arriving late.
+    """
+    arrived = F.unix_micros("received_at") - F.unix_micros("created_at")
+    hour = F.timestamp_micros(F.unix_micros("created_at") - F.pmod(F.unix_micros("created_at"), F.lit(3_600_000_000)))
+    return (messages.select(*MESSAGE_KEY, "created_at").join(receipts.select(*MESSAGE_KEY, "received_at"), MESSAGE_KEY, "left")
+            .groupBy(hour.alias("hour"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.count_if(arrived > after_seconds * 1_000_000).alias("late_messages")))

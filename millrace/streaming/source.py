@@ -21,6 +21,8 @@ MESSAGE_SCHEMA = StructType([
     StructField("created_at", TimestampType()),
 ])
 
+RECEIPT_SCHEMA = StructType([*MESSAGE_SCHEMA.fields[:3], StructField("received_at", TimestampType())])
+
 MESSAGE_KEY = ["topic", "kafka_partition", "kafka_offset"]
 
 
@@ -40,10 +42,10 @@ def kafka_messages(spark: SparkSession, bootstrap_servers: str, topics: str,
 
 
 def captured_messages(spark: SparkSession, folder: str, file_glob: str | None = None,
-                      files_per_batch: int = 1) -> DataFrame:
+                      files_per_batch: int = 1, schema: StructType = MESSAGE_SCHEMA) -> DataFrame:
     """Stream a captured copy of the topic: Parquet files in ``folder`` (optionally only those
     matching ``file_glob``), ``files_per_batch`` new files per micro-batch."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(folder)

@@ -44,7 +44,7 @@ def test_per_batch_counts_and_restart(spark):
     out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
     landed = J.land_messages(captured_messages(spark, src, files_per_batch=1), out, ck)
     assert landed.messages.count() == 4
-    assert landed.copies_skipped == 1
+    assert J.copies_skipped(spark.read.parquet(src), landed.messages) == 1
     assert _counts(landed.messages) == {(0, "a"): 2, (0, "b"): 2, (1, "a"): 1, (1, ""): 1, (1, "c"): 1}
     dates = {r["event_date"] for r in landed.messages.collect()}
     assert dates == {dt.date(2026, 3, 2), dt.date(2026, 3, 3)}
