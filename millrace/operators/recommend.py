@@ -22,7 +22,7 @@ from millrace.storage import checkpoint_root, fit_ready
 
 def fit_als(ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg_param: float = 0.01,
             seed: int = 42, user: str = "user_id", item: str = "movie_id",
-            rating: str = "rating", num_blocks: int = 8) -> ALSModel:
+            rating: str = "rating", num_blocks: int = 4) -> ALSModel:
     """Explicit ALS; cold users or movies are dropped at prediction time.
 
     User and movie factors are split into ``num_blocks`` blocks each; a cluster wants about one

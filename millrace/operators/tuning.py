@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.keys import fold_of
-from millrace.storage import new_work_folder
+from millrace.storage import fit_ready, new_work_folder
 
 
 @dataclass
@@ -43,7 +43,7 @@ def cross_validate_logistic(train: DataFrame, key: str, features: str, label: st
     grid = [(e, r) for e in elastic_net for r in reg_params]
     evaluator = MulticlassClassificationEvaluator(labelCol=label, predictionCol="prediction",
                                                   metricName="f1")
-    data = train.withColumn("_fold", fold_of(F.col(key), num_folds, seed)).persist()
+    data = fit_ready(train.withColumn("_fold", fold_of(F.col(key), num_folds, seed)))
     folds = [(data.where(F.col("_fold") != f), data.where(F.col("_fold") == f)) for f in range(num_folds)]
 
     def estimator(e, r):
@@ -173,9 +173,9 @@ def forest_grid_search(data: DataFrame, key: str, features: str, label: str,
     """
     spark = data.sparkSession
     num_classes = int(data.agg(F.max(label)).first()[0] or 0) + 1
-    tagged = with_class_metadata(
+    tagged = fit_ready(with_class_metadata(
         data.withColumn("_fold", fold_of(F.col(key), num_folds, seed)).select(features, label, "_fold"),
-        label, num_classes).persist()
+        label, num_classes))
     values = tagged.select(vector_to_array(features).alias("values"), F.col(label).alias("label"), "_fold")
     groups: dict[tuple, list[int]] = {}
     for c, cand in enumerate(candidates):

@@ -58,9 +58,16 @@ def materialize(df: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def fit_ready(df: DataFrame) -> DataFrame:
-    """Cache a training table for the many passes of an iterative learner, in its own partitions.
+def fit_ready(df: DataFrame, rows_per_task: int = 250_000) -> DataFrame:
+    """Cache a training table for the many passes of an iterative learner.
 
-    The cache fills during the first pass and spills to disk; callers release it after use.
+    The input is computed once. Small neighbouring partitions are then joined, without a shuffle, up
+    to about ``rows_per_task`` rows, because each pass costs at least its number of tasks. This only
+    sets the size of tasks; learners take their own parameters. Callers release the table after use.
     """
-    return df.persist()
+    source = df.persist()
+    rows = source.count()
+    table = source.coalesce(max(1, -(-rows // rows_per_task))).persist()
+    table.count()
+    source.unpersist()
+    return table
