@@ -30,8 +30,9 @@ class Ingested:
 def _land(parsed: DataFrame, out_path: str, table_cols: list[str],
           quarantine_cols: list[str]) -> Ingested:
     outcome = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
-    parsed.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(out_path)
-    landed = parsed.sparkSession.read.parquet(out_path)
+    tagged = parsed.withColumn("outcome", outcome)
+    tagged.write.partitionBy("outcome").parquet(out_path)
+    landed = parsed.sparkSession.read.schema(tagged.schema).parquet(out_path)  # an empty table has no files to infer from
     table = landed.where(F.col("outcome") == "valid").select(*table_cols)
     quarantine = landed.where(F.col("outcome") == "quarantine").select(*quarantine_cols)
     counts = landed.agg(
