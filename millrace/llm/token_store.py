@@ -32,6 +32,8 @@ from millrace.llm.byte_bpe import PieceEncoder
 from millrace.llm.files import open_folder
 
 NO_KEY = -(1 << 63)
+#: New pieces that are given to the tokenizers library as one text.
+JOINED_PIECES = 500
 _STEP = 0x9E3779B97F4A7C15
 
 
@@ -120,10 +122,34 @@ class LibraryEncoder(PieceEncoder):
 
         self.tokenizer = Tokenizer.from_str(description)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, number in vocabulary.items():
+            self.sizes[number] = len(token)  # a character for each byte
 
     def merge(self, pieces: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(one.ids, np.int32).tobytes() for one in found]
+        """Ids of each piece, as the bytes of an int32 array.
+
+        A space before another character always begins a piece. Pieces that begin so are encoded many
+        at a time as one text, and told apart again by the number of bytes that each id stands for.
+        """
+        found = [b""] * len(pieces)
+        joined, alone = [], []
+        for k, piece in enumerate(pieces):
+            (joined if piece[0] == " " and piece[1:2].strip() else alone).append(k)
+        groups = [joined[i:i + JOINED_PIECES] for i in range(0, len(joined), JOINED_PIECES)]
+        texts = ["".join([pieces[k] for k in group]) for group in groups] + [pieces[k] for k in alone]
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        for group, one in zip(groups, encoded):
+            ids = np.array(one.ids, np.int32)
+            ends = np.cumsum([len(pieces[k].encode()) for k in group])
+            cuts = (4 * np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 4).tolist()
+            values = ids.tobytes()
+            for k, a, b in zip(group, [0, *cuts], cuts):
+                found[k] = values[a:b]
+        for k, one in zip(alone, encoded[len(groups):]):
+            found[k] = np.array(one.ids, np.int32).tobytes()
+        return found
 
 
 @lru_cache(1)

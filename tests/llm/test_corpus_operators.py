@@ -91,7 +91,8 @@ def test_token_store_finds_every_text(spark, documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
     library.encode_special_tokens = True
-    extra = spark.createDataFrame([(-4, None), (-4, "again"), (None, "no key <|endoftext|>"), (10 ** 12, "")], "doc_id long, text string")
+    extra = spark.createDataFrame([(-4, None), (-4, "again"), (None, "no key <|endoftext|>"), (10 ** 12, ""),
+                                   (-9, "a  b \x1c e  \x85 f 's it's  'll\n \n w 12 ab12 !? \U0001f600 a\u0301 \u200b ")], "doc_id long, text string")
     df = documents.select("doc_id", "text").where("doc_id < 300").union(extra).repartition(3)
     folder = new_work_folder(spark, "store")
     token_store.write_token_store(df, path, folder, end_id=2)
