@@ -1,5 +1,9 @@
 """Classification jobs: logistic regression on points, softmax and trees on specimens,
-a forest on sonar profiles and boosted trees on points."""
+a forest on sonar profiles and boosted trees on points.
+
+A job returns its main table and writes its reports (errors, curves, coefficients, invalid lines) to
+folders below ``work``, a fresh folder of the session's checkpoint folder unless the caller names one.
+"""
 
 from __future__ import annotations
 
@@ -16,7 +20,7 @@ from millrace.operators import metrics as M
 from millrace.operators.features import fit_label_index
 from millrace.sources.lines import labeled_points, points_parsed, sonar_parsed, valid_rows
 from millrace.sources.tables import usable_labeled
-from millrace.storage import checkpoint_root, fit_ready, read_table
+from millrace.storage import checkpoint_root, fit_ready, materialize, new_work_folder, read_table, write_reports
 
 # Settings of the elastic-net point classifier.
 LOGREG_POINTS = dict(maxIter=10, regParam=0.3, elasticNetParam=0.8, fitIntercept=True,
@@ -28,10 +32,7 @@ class PointLogistic:
     predictions: DataFrame   # x0, x1, label, probability, prediction (held-out rows)
     coefficients: DataFrame  # term, value
     history: DataFrame       # iteration, objective
-    roc: DataFrame           # training curve
-    auc: DataFrame
-    f1_by_threshold: DataFrame
-    best_threshold: DataFrame
+    scored_train: DataFrame  # score, label (training rows)
     invalid_lines: DataFrame  # line, reason
 
 
@@ -47,23 +48,32 @@ def point_logistic(spark: SparkSession, folder: str) -> PointLogistic:
     predictions = scored_test.select("x0", "x1", "label", p1.alias("probability"),
                                      F.when(p1 > 0.5, 1.0).otherwise(0.0).alias("prediction"))
     scored_train = model.transform(train).select(p1.alias("score"), "label")
-    f1 = M.fmeasure_by_threshold(scored_train)
-    invalid = points_parsed(raw).where(F.col("reason").isNotNull()).select("line", "reason")
+    invalid = invalid_lines(points_parsed(raw))
     return PointLogistic(predictions, C.binary_coefficients(spark, model), C.objective_history(spark, model),
-                         M.roc_curve(scored_train), M.area_under_roc(scored_train), f1,
-                         M.best_threshold(f1), invalid)
+                         scored_train, invalid)
 
 
-def logreg_binary(spark: SparkSession, folder: str) -> DataFrame:
-    return point_logistic(spark, folder).predictions
+def logreg_binary(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Held-out predictions; report ``coefficients``."""
+    run = point_logistic(spark, folder)
+    write_reports(work or new_work_folder(spark, "point-classifier"), coefficients=run.coefficients)
+    return run.predictions
 
 
 def logreg_objective_history(spark: SparkSession, folder: str) -> DataFrame:
     return point_logistic(spark, folder).history
 
 
-def logistic_regression_job(spark: SparkSession, folder: str) -> DataFrame:
-    return point_logistic(spark, folder).predictions
+def logistic_regression_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Held-out predictions; reports ``coefficients``, ``history`` (loss), ``invalid_lines`` and, over the
+    training rows, ``roc``, ``auc``, ``f1_by_threshold`` and ``best_threshold``."""
+    run = point_logistic(spark, folder)
+    work = work or new_work_folder(spark, "point-classifier")
+    scored = materialize(run.scored_train, spark, "scores")
+    write_reports(work, coefficients=run.coefficients, history=run.history, invalid_lines=run.invalid_lines,
+                  roc=M.roc_curve(scored), auc=M.area_under_roc(scored), f1_by_threshold=M.fmeasure_by_threshold(scored))
+    write_reports(work, best_threshold=M.best_threshold(spark.read.parquet(f"{work}/f1_by_threshold")))
+    return run.predictions
 
 
 # ---------------------------------------------------------------- specimens
@@ -110,7 +120,19 @@ def logreg_coefficients(spark: SparkSession, folder: str) -> DataFrame:
 class TreeRun:
     predictions: DataFrame
     test_error: DataFrame
-    summary: DataFrame
+    summary: DataFrame       # shape and weight of each tree
+    invalid_lines: DataFrame | None = None  # line, reason; none for typed tables
+
+    def report(self, spark: SparkSession, work: str | None) -> DataFrame:
+        """Write ``test_error``, ``summary`` and ``invalid_lines``; give back the predictions."""
+        lines = {} if self.invalid_lines is None else {"invalid_lines": self.invalid_lines}
+        write_reports(work or new_work_folder(spark, "trees"), test_error=self.test_error, summary=self.summary, **lines)
+        return self.predictions
+
+
+def invalid_lines(parsed: DataFrame) -> DataFrame:
+    """Lines that do not parse, each with a reason."""
+    return parsed.where(F.col("reason").isNotNull()).select("line", "reason")
 
 
 def decision_tree_run(spark: SparkSession, folder: str) -> TreeRun:
@@ -124,8 +146,8 @@ def decision_tree_run(spark: SparkSession, folder: str) -> TreeRun:
     return TreeRun(out, err, C.tree_summary(spark, model.stages[2]))
 
 
-def decision_tree_job(spark: SparkSession, folder: str) -> DataFrame:
-    return decision_tree_run(spark, folder).predictions
+def decision_tree_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    return decision_tree_run(spark, folder).report(spark, work)
 
 
 # ---------------------------------------------------------------- sonar forest
@@ -144,11 +166,12 @@ def random_forest_run(spark: SparkSession, folder: str) -> TreeRun:
                                  C.random_forest(num_trees=10, max_depth=5, bootstrap=True))
     out = model.transform(test).select("label", F.col("predicted_label").cast("bigint").alias("prediction"))
     err = M.accuracy_error(out, "label", "prediction").select("test_error")
-    return TreeRun(out, err, C.tree_summary(spark, model.stages[2]))
+    return TreeRun(out, err, C.tree_summary(spark, model.stages[2]),
+                   invalid_lines(sonar_parsed(read_table(spark, folder, "sonar_lines"))))
 
 
-def random_forest_job(spark: SparkSession, folder: str) -> DataFrame:
-    return random_forest_run(spark, folder).predictions
+def random_forest_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    return random_forest_run(spark, folder).report(spark, work)
 
 
 def tree_model_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,15 +183,19 @@ def tree_model_summary(spark: SparkSession, folder: str) -> DataFrame:
 def boosted_trees_run(spark: SparkSession, folder: str) -> TreeRun:
     """Ten rounds of logistic-loss boosted trees (depth 5); slots with at most 2 values are categorical."""
     checkpoint_root(spark)  # boosting cuts its lineage into the shared checkpoint folder
-    pts = labeled_points(read_table(spark, folder, "point_lines")).where(F.col("label").isin(0, 1))
+    raw = read_table(spark, folder, "point_lines")
+    pts = labeled_points(raw).where(F.col("label").isin(0, 1))
     rows = fit_ready(pts.withColumn("features_vec", array_to_vector(F.array("x0", "x1"))))
     train, test = keyed_split(rows, F.col("line"), 0.7, "42")
     model = C.indexed_tree_model(train, rows, rows, "label", "features_vec", 2, C.boosted_trees())
     out = model.transform(test).select("x0", "x1", "label",
                                        F.col("predicted_label").cast("bigint").alias("prediction"))
     err = M.accuracy_error(out, "label", "prediction").select("test_error")
-    return TreeRun(out, err, C.tree_summary(spark, model.stages[2]))
+    parsed = points_parsed(raw)
+    other_label = F.when(~F.col("label").isin(0, 1), F.lit("label is not 0 or 1"))
+    invalid = invalid_lines(parsed.withColumn("reason", F.coalesce("reason", other_label)))
+    return TreeRun(out, err, C.tree_summary(spark, model.stages[2]), invalid)
 
 
-def boosted_trees_job(spark: SparkSession, folder: str) -> DataFrame:
-    return boosted_trees_run(spark, folder).predictions
+def boosted_trees_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    return boosted_trees_run(spark, folder).report(spark, work)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators import features as FE
 from millrace.sources.tables import complete_array
-from millrace.storage import read_table
+from millrace.storage import new_work_folder, read_table, write_reports
 
 
 def distinct_specimens(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,11 +32,19 @@ def vector_index(spark: SparkSession, folder: str) -> DataFrame:
     return FE.slot_rows(imps, "imp_id", "features", index)
 
 
-def chisq_selector_job(spark: SparkSession, folder: str) -> DataFrame:
-    return FE.chi_squared_select(impressions(spark, folder, True), "features", "clicked", 2).tests
+def _selection(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The test of each slot, and each impression with its selected features."""
+    imps = impressions(spark, folder, with_click=True).cache()
+    chosen = FE.chi_squared_select(imps, "features", "clicked", 2)
+    return chosen.tests, imps.select("imp_id", FE.select_slots("features", chosen.selected_slots).alias("selected"), "clicked")
+
+
+def chisq_selector_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """The test of each feature slot; every impression's selected features go to ``selected`` in ``work``."""
+    tests, selected = _selection(spark, folder)
+    write_reports(work or new_work_folder(spark, "feature-selection"), selected=selected)
+    return tests
 
 
 def chisq_select(spark: SparkSession, folder: str) -> DataFrame:
-    imps = impressions(spark, folder, with_click=True).cache()
-    chosen = FE.chi_squared_select(imps, "features", "clicked", 2).selected_slots
-    return imps.select("imp_id", FE.select_slots("features", chosen).alias("selected"), "clicked")
+    return _selection(spark, folder)[1]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators import patterns as P
-from millrace.storage import read_table
+from millrace.storage import new_work_folder, read_table, write_reports
 
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.15
@@ -24,6 +24,8 @@ def association_rules(spark: SparkSession, folder: str) -> DataFrame:
     return _mined(spark, folder)[1].rules
 
 
-def fpgrowth_job(spark: SparkSession, folder: str) -> DataFrame:
+def fpgrowth_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Suggested items for each basket; the frequent ``itemsets`` and the ``rules`` go to ``work``."""
     sets, mined = _mined(spark, folder)
+    write_reports(work or new_work_folder(spark, "baskets"), itemsets=mined.itemsets, rules=mined.rules)
     return P.suggest(mined, sets, "basket_id")

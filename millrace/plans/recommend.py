@@ -12,7 +12,7 @@ from millrace.operators import recommend as R
 from millrace.operators.metrics import rmse
 from millrace.operators.prepare import distinct_key_subset
 from millrace.sources.lines import ratings_parsed, read_ratings, read_ratings_int
-from millrace.storage import fit_ready, read_table
+from millrace.storage import fit_ready, new_work_folder, read_table, write_reports
 
 # Settings of the rating factorisation.
 RANK, MAX_ITER, REG_PARAM = 10, 10, 0.01
@@ -47,9 +47,12 @@ def als_factors(spark: SparkSession, folder: str) -> DataFrame:
     return R.factor_table(als_run(spark, folder).model)
 
 
-def als_predict(spark: SparkSession, folder: str) -> DataFrame:
+def als_predict(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Predictions of held-out ratings; their error and number go to ``heldout`` in ``work``."""
     run = als_run(spark, folder)
-    return R.predict(run.model, run.test).select("user_id", "movie_id", "rating", "prediction")
+    scored = R.predict(run.model, run.test).select("user_id", "movie_id", "rating", "prediction")
+    write_reports(work or new_work_folder(spark, "rating-predictions"), heldout=rmse(scored, "rating", "prediction"))
+    return scored
 
 
 def als_heldout_rmse(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,17 +103,27 @@ def als_recommendation_run(spark: SparkSession, folder: str) -> RecommendationJo
                              R.factor_table(run.model), invalid)
 
 
-def als_recommendation_job(spark: SparkSession, folder: str) -> DataFrame:
-    return als_recommendation_run(spark, folder).recommendations
+def als_recommendation_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Every user's best movies; reports ``heldout`` (error), ``factors`` and ``invalid`` (lines) go to ``work``."""
+    run = als_recommendation_run(spark, folder)
+    write_reports(work or new_work_folder(spark, "recommendations"), heldout=run.heldout, factors=run.factors, invalid=run.invalid)
+    return run.recommendations
 
 
 ALS_CANDIDATES = [R.AlsCandidate(5, 0.01), R.AlsCandidate(5, 0.1),
                   R.AlsCandidate(10, 0.01), R.AlsCandidate(10, 0.1)]
 
 
-def als_cross_validate(spark: SparkSession, folder: str) -> DataFrame:
+def als_cross_validate(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Mean error of each candidate; the best one is refitted on the whole training part and its
+    ``factors`` go to ``work``. Without any scored pair there is no best one."""
     train, _ = rating_split(spark, folder)
-    return R.cross_validate_als(train, ALS_CANDIDATES, num_folds=3, max_iter=MAX_ITER)
+    results = R.cross_validate_als(train, ALS_CANDIDATES, num_folds=3, max_iter=MAX_ITER)
+    best = results.where(F.col("mean_rmse").isNotNull()).orderBy("mean_rmse", "candidate").first()
+    if best:
+        model = R.fit_als(train, rank=best["rank"], max_iter=MAX_ITER, reg_param=best["reg_param"])
+        write_reports(work or new_work_folder(spark, "rating-tuning"), factors=R.factor_table(model))
+    return results
 
 
 def item_mean_baseline_rmse(spark: SparkSession, folder: str) -> DataFrame:

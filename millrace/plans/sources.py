@@ -10,7 +10,7 @@ from millrace.operators.prepare import (distinct_key_subset as _distinct_key_sub
                                         upsert_latest)
 from millrace.sources import ingest, lines
 from millrace.sources.tables import labeled_feature_table as _labeled_feature_table
-from millrace.storage import new_work_folder, read_table
+from millrace.storage import add_snapshot, latest_snapshot, new_work_folder, read_table, write_reports
 
 
 def read_labeled_tsv(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,28 +58,35 @@ def distinct_key_subset(spark: SparkSession, folder: str) -> DataFrame:
     return _distinct_key_subset(ratings, {"user": "user_id", "movie": "movie_id"}, 3)
 
 
-def ingest_point_lines(spark: SparkSession, folder: str) -> DataFrame:
-    out = new_work_folder(spark, "points")
-    return ingest.ingest_point_lines(read_table(spark, folder, "point_lines"), out).table
+def _ingest(job, spark: SparkSession, folder: str, name: str, work: str | None) -> DataFrame:
+    """Land a line table in ``lines`` below ``work``, next to the ``counts`` of read, written and
+    quarantined lines, and return its valid rows."""
+    work = work or new_work_folder(spark, name)
+    landed = job(read_table(spark, folder, name), f"{work}/lines")
+    write_reports(work, counts=landed.counts)
+    return landed.table
 
 
-def ingest_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
-    out = new_work_folder(spark, "ratings")
-    return ingest.ingest_rating_lines(read_table(spark, folder, "rating_lines"), out).table
+def ingest_point_lines(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    return _ingest(ingest.ingest_point_lines, spark, folder, "point_lines", work)
 
 
-def ingest_sonar_lines(spark: SparkSession, folder: str) -> DataFrame:
-    out = new_work_folder(spark, "sonar")
-    return ingest.ingest_sonar_lines(read_table(spark, folder, "sonar_lines"), out).table
+def ingest_rating_lines(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    return _ingest(ingest.ingest_rating_lines, spark, folder, "rating_lines", work)
 
 
-def upsert_latest_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the valid rating lines into an empty ratings table and return the merged table.
+def ingest_sonar_lines(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    return _ingest(ingest.ingest_sonar_lines, spark, folder, "sonar_lines", work)
 
-    The merged snapshot is written to a fresh folder; a later merge reads it as ``existing``.
+
+def upsert_latest_ratings(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Merge the valid rating lines into the ratings table in the folder ``table`` and return it.
+
+    Each merge reads the table's newest snapshot and adds the next, so a merge that fails leaves the
+    table as it was. Without ``table`` a new one is begun below the checkpoint folder.
     """
+    table = table or new_work_folder(spark, "latest-ratings")
     ratings = lines.read_ratings_int(read_table(spark, folder, "rating_lines"))
-    merged = upsert_latest(None, ratings, ["user_id", "movie_id"], ["rated_at", "rating"], [])
-    out = new_work_folder(spark, "latest-ratings")
-    merged.select("user_id", "movie_id", "rating", "rated_at").write.parquet(out)
-    return spark.read.parquet(out)
+    existing, number = latest_snapshot(spark, table)
+    merged = upsert_latest(existing, ratings, ["user_id", "movie_id"], ["rated_at", "rating"], [])
+    return add_snapshot(merged.select("user_id", "movie_id", "rating", "rated_at"), table, number + 1)

@@ -40,8 +40,13 @@ def stream_late_messages(spark: SparkSession, folder: str) -> DataFrame:
     return J.late_messages(land(spark, folder, work).messages, _land_receipts(spark, folder, work))
 
 
-def ingest_feed_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return J.message_table(land(spark, folder).messages)
+def ingest_feed_messages(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Every message once; the number of ``copies`` skipped so far is added to ``work`` at each run."""
+    work = work or new_work_folder(spark, "messages")
+    landed = land(spark, folder, work).messages
+    skipped = J.copies_skipped(spark.read.parquet(f"{work}/topic"), landed)
+    spark.createDataFrame([(skipped,)], "copies long").write.mode("append").parquet(f"{work}/copies")
+    return J.message_table(landed)
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,17 +57,22 @@ def stream_words(spark: SparkSession, folder: str) -> DataFrame:
     return J.words(land(spark, folder).messages)
 
 
-def stream_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
-    landed = land(spark, folder)
-    counts = J.batch_word_counts(landed.messages)
-    return J.write_per_batch(counts, f"{landed.path}-word-counts").select("batch_id", "word", "count")
+def _per_batch(spark: SparkSession, folder: str, work: str | None) -> tuple[DataFrame, DataFrame]:
+    """Word counts and the ten most frequent words of each batch, as written below ``work``."""
+    work = work or new_work_folder(spark, "messages")
+    counts = J.write_per_batch(J.batch_word_counts(land(spark, folder, work).messages), f"{work}/word-counts")
+    return counts, J.write_per_batch(J.top_words_per_batch(counts, 10), f"{work}/top-words")
+
 
+def stream_word_count_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    return _per_batch(spark, folder, work)[0].select("batch_id", "word", "count")
 
-def stream_batch_sink(spark: SparkSession, folder: str) -> DataFrame:
-    landed = land(spark, folder)
-    top = J.top_words_per_batch(J.batch_word_counts(landed.messages), 10)
-    return J.write_per_batch(top, f"{landed.path}-top-words").select("batch_id", "rank", "word", "count")
 
+def stream_batch_sink(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    return _per_batch(spark, folder, work)[1].select("batch_id", "rank", "word", "count")
 
-def stream_running_word_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return J.running_word_totals(J.batch_word_counts(land(spark, folder).messages))
+
+def stream_running_word_totals(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Occurrences of every word so far; with the same ``work`` a later run adds its new messages."""
+    work = work or new_work_folder(spark, "messages")
+    return J.add_to_totals(land(spark, folder, work).messages, f"{work}/totals")

@@ -11,7 +11,7 @@ from millrace.functions.keys import keyed_split
 from millrace.functions.text import nonword_tokens, whitespace_tokens, word_runs
 from millrace.operators import text as T
 from millrace.operators.metrics import area_under_roc, roc_curve
-from millrace.storage import fit_ready, materialize, read_table
+from millrace.storage import fit_ready, materialize, new_work_folder, read_table, write_reports
 
 SMALL_BUCKETS = 20
 WIDE_BUCKETS = 262144
@@ -65,9 +65,13 @@ def tf_idf(spark: SparkSession, folder: str) -> DataFrame:
     return T.tf_idf_rows(docs, "sentence_id", "words", WIDE_BUCKETS).rows
 
 
-def tfidf_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Labelled sentences to TF-IDF entries over 20 buckets: ``sentence_id, label, bucket, tf, tfidf``."""
+def tfidf_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Labelled sentences to TF-IDF entries over 20 buckets: ``sentence_id, label, bucket, tf, tfidf``.
+
+    The weight of each bucket goes to ``idf`` in ``work``.
+    """
     result = T.tf_idf_rows(_docs(spark, folder), "sentence_id", "words", SMALL_BUCKETS, keep=["label"])
+    write_reports(work or new_work_folder(spark, "tfidf"), idf=T.idf_table(spark, result.model))
     return result.rows.withColumnRenamed("weight", "tfidf")
 
 
@@ -84,8 +88,11 @@ def word2vec_embed(spark: SparkSession, folder: str) -> DataFrame:
     return _word_vectors(spark, folder).embedded
 
 
-def word2vec_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _word_vectors(spark, folder).embedded
+def word2vec_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Each sentence's mean word vector; the ``vocabulary`` with its vectors goes to ``work``."""
+    vectors = _word_vectors(spark, folder)
+    write_reports(work or new_work_folder(spark, "word-vectors"), vocabulary=vectors.vocabulary)
+    return vectors.embedded
 
 
 def text_classifier(spark: SparkSession, folder: str, num_buckets: int = WIDE_BUCKETS,
@@ -109,8 +116,11 @@ def text_classifier(spark: SparkSession, folder: str, num_buckets: int = WIDE_BU
     return out, model
 
 
-def text_classifier_job(spark: SparkSession, folder: str) -> DataFrame:
-    return text_classifier(spark, folder)[0]
+def text_classifier_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Scored held-out sentences; the area under their ROC curve goes to ``auc`` in ``work``."""
+    scored = materialize(text_classifier(spark, folder)[0], spark, "scores")
+    write_reports(work or new_work_folder(spark, "text-classifier"), auc=area_under_roc(scored, "probability"))
+    return scored
 
 
 def text_classifier_roc(spark: SparkSession, folder: str) -> DataFrame:

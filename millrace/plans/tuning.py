@@ -15,7 +15,7 @@ from millrace.operators import tuning as TU
 from millrace.operators.features import fit_label_index
 from millrace.plans.classify import usable_specimens
 from millrace.sources.tables import complete_array
-from millrace.storage import fit_ready, new_work_folder, read_table
+from millrace.storage import fit_ready, new_work_folder, read_table, write_reports
 
 ELASTIC_NET = [0.2, 0.8]
 REG_PARAMS = [0.01, 0.1, 0.5]
@@ -65,8 +65,13 @@ def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
     return specimen_tuning(spark, folder).candidates
 
 
-def cross_validation_job(spark: SparkSession, folder: str) -> DataFrame:
-    return specimen_tuning(spark, folder).predictions
+def cross_validation_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Held-out predictions of the refitted winner; reports ``candidates``, ``winner``, ``heldout_f1`` and
+    ``coefficients`` go to ``work``."""
+    run = specimen_tuning(spark, folder)
+    write_reports(work or new_work_folder(spark, "specimen-tuning"), candidates=run.candidates, winner=run.winner,
+                  heldout_f1=run.heldout_f1, coefficients=run.coefficients)
+    return run.predictions
 
 
 def digit_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,8 +84,7 @@ def digit_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def forest_grid_search_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Scores of all candidates; the best two are written to ``best`` in the work folder."""
-    work = work or new_work_folder(spark, "forest-search")
     results = TU.forest_grid_search(digit_rows(spark, folder), "image_id", "features_vec", "label",
                                     TU.forest_grid(FOREST_GRID), num_folds=3)
-    TU.best_candidates(results).write.mode("overwrite").parquet(f"{work}/best")
+    write_reports(work or new_work_folder(spark, "forest-search"), best=TU.best_candidates(results))
     return results

@@ -12,7 +12,9 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,6 +60,33 @@ def materialize(df: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def write_reports(work: str, **tables: DataFrame) -> None:
+    """Write each table to the folder of its name below ``work``, which no earlier run has used."""
+    for name, table in tables.items():
+        table.write.parquet(f"{work}/{name}")
+
+
+def latest_snapshot(spark: SparkSession, table: str) -> tuple[DataFrame | None, int]:
+    """Rows and number of the newest snapshot in the folder ``table``; ``(None, -1)`` before the first."""
+    try:
+        snapshots = spark.read.parquet(table)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None, -1
+    newest = snapshots.agg(F.max("snapshot")).first()[0]
+    if newest is None:  # only an empty snapshot so far
+        return None, -1
+    return snapshots.where(F.col("snapshot") == newest).drop("snapshot"), newest
+
+
+def add_snapshot(df: DataFrame, table: str, number: int) -> DataFrame:
+    """Write ``df`` as snapshot ``number`` next to the older ones in the folder ``table`` and read it back."""
+    path = f"{table}/snapshot={number}"
+    df.write.mode("append").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def fit_ready(df: DataFrame, rows_per_task: int = 250_000) -> DataFrame:
     """Cache a training table for the many passes of an iterative learner.
 

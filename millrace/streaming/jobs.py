@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.text import space_words
+from millrace.storage import add_snapshot, latest_snapshot
 from millrace.streaming.source import MESSAGE_KEY
 
 
@@ -77,7 +78,7 @@ def land_messages(stream: DataFrame, path: str, checkpoint: str,
     if not trigger_once_available:
         return Landed(None, path, checkpoint)
     query.awaitTermination()
-    return Landed(stream.sparkSession.read.parquet(path), path, checkpoint)
+    return Landed(stream.sparkSession.read.schema(out.schema).parquet(path), path, checkpoint)
 
 
 def copies_skipped(received: DataFrame, landed: DataFrame) -> int:
@@ -137,6 +138,23 @@ def running_word_totals(counts: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
 
 
+def add_to_totals(landed: DataFrame, table: str) -> DataFrame:
+    """``word, count`` over every batch so far, kept in the folder ``table`` from run to run.
+
+    A snapshot of the totals is numbered by the trigger time of the last batch in it, so only
+    batches after that time are counted and added.
+    """
+    totals, counted_to = latest_snapshot(landed.sparkSession, table)
+    trigger = F.unix_micros("batch_ts")
+    new = landed.where(trigger > counted_to)
+    last = new.agg(F.max(trigger)).first()[0]
+    if last is None and totals is not None:
+        return totals
+    counts = (new.select(F.explode(space_words(F.col("value"))).alias("word"))
+              .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
+    return add_snapshot(running_word_totals(totals.unionByName(counts) if totals else counts), table, last or 0)
+
+
 def late_messages(messages: DataFrame, receipts: DataFrame, after_seconds: int = 60) -> DataFrame:
     """``hour, messages, late_messages``: messages by UTC hour of producer time, and how many of them
     arrived more than ``after_seconds`` later. A message without a receipt or arrival time is not late.

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from millrace.operators import cluster as K
+from millrace.operators import metrics as M
 from millrace.operators import recommend as R
 from millrace.plans import classify as PC
 from millrace.plans import cluster as PK
@@ -24,7 +25,7 @@ def test_point_logistic_laws(spark, sf001):
     hist = [r["objective"] for r in run.history.orderBy("iteration").collect()]
     assert 1 <= len(hist) <= 11
     assert all(b <= a + 1e-12 for a, b in zip(hist, hist[1:]))
-    assert run.auc.first()["auc"] > 0.5
+    assert M.area_under_roc(run.scored_train).first()["auc"] > 0.5
 
 
 def test_softmax_probabilities_follow_coefficients(spark, sf001):
