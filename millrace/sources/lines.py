@@ -88,12 +88,6 @@ def labeled_points(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return valid_rows(parsed, [F.trim(strip_one_cr(F.col("line"))).alias("line"), "x0", "x1", "label"])
 
 
-def unlabeled_points(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Valid unlabelled points ``x0, x1``."""
-    parsed = points_parsed(lines, line_col, labeled=False)
-    return valid_rows(parsed, ["x0", "x1"])
-
-
 # ---------------------------------------------------------------- comma-separated profiles
 
 def csv_fields(line: Column) -> Column:
@@ -141,11 +135,6 @@ def sonar_parsed(lines: DataFrame, line_col: str = "line", width: int = 60) -> D
                          binarize_label(F.col("class_text")).alias("label"), reason.alias("reason"))
 
 
-def read_sonar(lines: DataFrame, line_col: str = "line", width: int = 60) -> DataFrame:
-    """Valid sonar rows ``readings array<double>, class_text, label``."""
-    return valid_rows(sonar_parsed(lines, line_col, width), ["readings", "class_text", "label"])
-
-
 # ---------------------------------------------------------------- rating dumps
 
 def ratings_parsed(lines: DataFrame, line_col: str = "line", check_id_range: bool = True,
