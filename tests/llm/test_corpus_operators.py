@@ -159,9 +159,24 @@ def test_scores_beat_single_words_on_held_out_texts(documents):
     assert sum(-row.score for row in outside) / math.log10(2) / sum(row.n_bytes for row in outside) < 2.5
 
 
+def test_scores_do_not_depend_on_blocks(spark, monkeypatch):
+    # made-up words, most of which share their first bytes, some with a byte below the space
+    rng = random.Random(4)
+    words = ["http" + "".join(rng.choice("ab\x01!é") for _ in range(rng.randint(0, 7))) for _ in range(1500)] + ["other", "words"]
+    df = spark.createDataFrame([(i, " ".join(rng.choices(words, k=60))) for i in range(120)], "doc_id long, text string")
+    found = []
+    for block, batch in ((16_000, 10_000), (100, 10_000), (37, 13)):
+        monkeypatch.setattr(context_mixing, "BLOCK_WORDS", block)
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+        found.append({row.doc_id: row.score for row in context_mixing.score_texts(df, F.col("doc_id") % 5 > 0).collect()})
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert found[1] == pytest.approx(found[0], rel=1e-5) and found[2] == pytest.approx(found[0], rel=1e-5)
+
+
 def test_word_probabilities_add_up_to_one(documents):
     """All words of up to one byte and all longer ones by their first byte share one unit of probability."""
-    model = context_mixing.BitModel.start(np.zeros((len(context_mixing.TABLES), 1 << context_mixing.TABLE_BITS), np.float32))
+    nothing = context_mixing.SharedBeginnings(np.zeros(0, np.int64), np.zeros(0))
+    model = context_mixing.BitModel.start(np.zeros((len(context_mixing.TABLES), 1 << context_mixing.TABLE_BITS), np.float32), nothing)
     words = sorted([bytes([a]) for a in range(256) if bytes([a]).strip() and a != 10] + [b"\n"])
     costs = model.costs(words, np.zeros(len(words), int), np.ones(len(words)))
     assert 0 < (10 ** costs).sum() <= 1
