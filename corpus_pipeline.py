@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from millrace.llm import byte_bpe, language, mixing, repetition, simhash
 from millrace.storage import materialize, read_table
 
-#: Least score of a prediction that counts as a known language.
-LANGUAGE_SCORE = 0.3
+#: Least score of a prediction that counts as a known language. A text that shares nothing with the
+#: learned languages scores about 0.5; of held-out texts in them, fewer than one in a hundred are below 0.6.
+LANGUAGE_SCORE = 0.6
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

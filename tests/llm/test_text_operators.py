@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from millrace.llm import byte_bpe, language, main_text, repetition, web_archive
 from millrace.llm.pretokenize import piece_starts
 
@@ -75,6 +76,19 @@ def test_quality_rules_keep_prose_and_reject_noise(spark):
     assert {row.name for row in rows if row.kept} == {"prose", "footer"}
 
 
+def test_documents_in_unlearned_scripts_are_dropped(spark, sf001):
+    documents = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text", "lang")
+    # made up for the test: everyday sentences in scripts that no labelled document uses
+    foreign = ["Сегодня утром мы долго гуляли по старому городу и пили горячий чай у реки", "今天早上我们在老城里散步然后在河边喝了热茶",
+               "مشينا هذا الصباح طويلا في المدينة القديمة وشربنا الشاي قرب النهر", "Σήμερα το πρωί περπατήσαμε πολύ στην παλιά πόλη και ήπιαμε ζεστό τσάι",
+               "הבוקר טיילנו זמן רב בעיר העתיקה ושתינו תה חם ליד הנהר", "आज सुबह हम पुराने शहर में देर तक घूमे और नदी के किनारे गर्म चाय पी",
+               "오늘 아침 우리는 오래된 도시를 오래 걷고 강가에서 뜨거운 차를 마셨다", "เช้านี้เราเดินเล่นในเมืองเก่าและดื่มชาร้อนริมแม่น้ำ"]
+    rows = spark.createDataFrame([(-1 - i, text, None) for i, text in enumerate(foreign)], documents.schema)
+    kept = corpus_pipeline.keep_known_languages(spark, documents.union(rows), sf001)
+    assert [row.text for row in kept.where("doc_id < 0").collect()] == []
+    assert kept.count() > 0.98 * documents.count()
+
+
 def test_language_of_held_out_documents(spark, sf001):
     documents = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     held_out = language.held_out(F.col("doc_id"), 4, 2)
