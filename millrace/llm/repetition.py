@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from millrace.llm.batches import text_chunks, texts_of
 
 #: Largest share of a text's word characters that may lie in repeated windows of so many words.
-NGRAM_LIMITS: Mapping[int, float] = {5: 0.50, 6: 0.49, 7: 0.48, 8: 0.47, 9: 0.46, 10: 0.45}
+NGRAM_LIMITS: Mapping[int, float] = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
 #: Largest share of a text's characters that may lie in lines equal to an earlier one.
 LINE_LIMIT = 0.30
 #: Most symbols for each word.

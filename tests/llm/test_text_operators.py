@@ -76,6 +76,16 @@ def test_quality_rules_keep_prose_and_reject_noise(spark):
     assert {row.name for row in rows if row.kept} == {"prose", "footer"}
 
 
+def test_repeated_passages_are_rejected(spark):
+    # made-up words; three tenths of the second text are one passage said twice
+    rng = random.Random(3)
+    words = ["".join(rng.choice("aeioulnrst") for _ in range(7)) for _ in range(200)]
+    texts = {"prose": words, "repeated": words[:170] + words[:30]}
+    rows = {name: " ".join(own) for name, own in texts.items()}
+    found = {row.name: row for row in repetition.judge_repetition(spark.createDataFrame(list(rows.items()), "name string, text string")).collect()}
+    assert found["prose"].kept and not found["repeated"].kept and not found["repeated"].base_failed
+
+
 def test_documents_in_unlearned_scripts_are_dropped(spark, sf001):
     documents = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text", "lang")
     # made up for the test: everyday sentences in scripts that no labelled document uses
