@@ -47,6 +47,12 @@ TOKEN = re.compile(
     rf"|<({HIDDEN_TAGS})(?=[\s/>])(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|</?[a-z][^>]*>|<[!?/][^>]*>|<", re.I | re.S)
+#: Names of a page's layout, such as has-sidebar, tell what lies beside the text.
+LAYOUT_NAMES = re.compile(r"""(?<![^\s"'=])(?:[^\s"']*[-_])?(?:has|no|not|with|without)[-_][^\s"']*""", re.I)
+#: Furniture that may hold articles of its own, such as comments and teasers.
+FOREIGN_TAGS = FURNITURE_TAGS - {"form"} | {"header"}
+FOREIGN_NAMES = re.compile(r"""(?<![a-z])(?:ad|ads|advert|adverts|advertisement|advertising|comment|comments|commentlist|disqus|promo
+|promoted|related|replies|reply|respond|sponsor|sponsored)(?![a-z])""".replace("\n", ""), re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 
@@ -64,8 +70,8 @@ def page_blocks(page: str) -> list[Block]:
     blocks: list[Block] = []
     parts: list[str] = []
     links: list[str] = []
-    opened: list[tuple[str, bool, bool]] = []  # block elements: tag, article, furniture
-    article = furniture = in_link = False
+    opened: list[tuple[str, bool, bool, bool]] = []  # block elements: tag, article, furniture, foreign
+    article = furniture = foreign = in_link = False
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -103,12 +109,15 @@ def page_blocks(page: str) -> list[Block]:
             elif tag != "hr":
                 while opened and opened[-1][0] == "p" or tag == "li" and opened and opened[-1][0] == "li":
                     opened.pop()
-                article, furniture = opened[-1][1:] if opened else (False, False)
-                names = " ".join(NAMES.findall(token[4])) if "=" in token[4] else ""
+                article, furniture, foreign = opened[-1][1:] if opened else (False, False, False)
+                if tag == "main" or tag == "article" and not article and not foreign:
+                    furniture = foreign = False  # the text of the page, whatever its wrappers are called
+                names = LAYOUT_NAMES.sub("", " ".join(NAMES.findall(token[4]))) if "=" in token[4] else ""
                 furniture = (furniture or tag in FURNITURE_TAGS or tag == "header" and not article
                              or tag not in ("html", "body") and bool(names) and bool(FURNITURE_NAMES.search(names)))
-                opened.append((tag, article or tag in ARTICLE_TAGS, furniture))
-            article, furniture = opened[-1][1:] if opened else (False, False)
+                foreign = foreign or furniture and (tag in FOREIGN_TAGS or bool(FOREIGN_NAMES.search(names)))
+                opened.append((tag, article or tag in ARTICLE_TAGS, furniture, foreign))
+            article, furniture, foreign = opened[-1][1:] if opened else (False, False, False)
     parts.append(page[at:])
     close_block()
     return blocks

@@ -134,6 +134,17 @@ def test_main_text_of_pages(spark):
                                                     (6, ("long text " * 20_000).strip())]
 
 
+def test_article_inside_wrappers_named_after_furniture():
+    text = "<p>The first paragraph of the article is long enough to be read.<p>The second one is as long as the first, or longer."
+    main = "The first paragraph of the article is long enough to be read.\n\nThe second one is as long as the first, or longer."
+    side = "<div class='sidebar'><p>Other things that you may like to read today</div>"
+    foreign = "<div class='comment-list'><article><p>I liked this article very much indeed</article></div>"
+    pages = [f"<div class='layout has-sidebar'><article>{text}</article>{side}</div>", f"<div id=no-sidebar>{text}</div>{side}",
+             f"<div class='page-header-fixed'><main>{text}</main>{side}{foreign}</div>", f"<form id=page><article>{text}{foreign}</article></form>{foreign}",
+             f"<div class='site-footer'><p>All rights are reserved by the owner of the site</div><article>{text}</article>"]
+    assert main_text.main_texts(pages) == [main] * len(pages)
+
+
 def test_archive_derivatives_refer_to_their_source(spark, tmp_path):
     import gzip
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\nX-Own: a\r\n\r\n<p>caf\xe9</p><p>two"
