@@ -159,6 +159,18 @@ def test_scores_beat_single_words_on_held_out_texts(documents):
     assert sum(-row.score for row in outside) / math.log10(2) / sum(row.n_bytes for row in outside) < 2.5
 
 
+def test_shuffled_words_score_lower(spark):
+    # made-up sentences of fixed word order
+    rng = random.Random(6)
+    parts = [["the", "a", "this"], ["old", "small", "red"], ["house", "boat", "dog"], ["is", "was"], ["seen", "heard"], ["near", "behind"], ["us", "them"]]
+    texts = [[rng.choice(part) for _ in range(20) for part in parts] for _ in range(60)]
+    rows = [(i, " ".join(text)) for i, text in enumerate(texts)] + [(100 + i, " ".join(rng.sample(texts[i], len(texts[i])))) for i in range(10)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {row.doc_id: row for row in context_mixing.score_texts(df, F.col("doc_id").between(10, 99)).collect()}
+    for i in range(10):
+        assert found[i].score > found[100 + i].score + 20 and abs(found[i].base_score - found[100 + i].base_score) < 1e-6
+
+
 def test_scores_do_not_depend_on_blocks(spark, monkeypatch):
     # made-up words, most of which share their first bytes, some with a byte below the space
     rng = random.Random(4)
