@@ -2,8 +2,8 @@
 
 Both halves of the vectors are quantised separately, so ``centroids`` centres per half make
 ``centroids ** 2`` cells. A query walks through pairs of centres from the best summed inner product
-downwards, with a heap, until the cells passed hold ``visited`` of all rows; the rows of these cells
-are ranked by their exact inner product. Rows and queries meet in blocks.
+downwards, with a heap, until the cells passed hold ``visited`` of all rows and enough of them to fill
+the answer; the rows of these cells are ranked by their exact inner product. Rows and queries meet in blocks.
 
 Vectors that are null or zero, hold a null or a non-finite component, or differ in length from most
 others take no part, neither as rows nor as queries. Repeated rows are ranked like others. Ties go to
@@ -132,6 +132,8 @@ def nearest_neighbours(df: DataFrame, queries: DataFrame, key: str = "vec_id", v
         sizes[cell] = held
     total = int(sizes.sum())
     grid = sizes.reshape(len(first), width)
+    own = index.groupBy("key").count().agg(F.max("count")).first()[0]  # rows that a query may have to leave out
+    wanted = max(visited * total, count + own)
 
     def pack(batches: Iterator[pa.RecordBatch], size: int, extra) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,7 +149,7 @@ def nearest_neighbours(df: DataFrame, queries: DataFrame, key: str = "vec_id", v
     def pack_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def cells(_: pa.RecordBatch, vectors: np.ndarray) -> np.ndarray:
             near, far = vectors[:, :cut] @ first.T, vectors[:, cut:] @ second.T
-            return np.packbits([walk(a, b, grid, visited * total) for a, b in zip(near, far)], axis=1)
+            return np.packbits([walk(a, b, grid, wanted) for a, b in zip(near, far)], axis=1)
         return pack(batches, BLOCK_QUERIES, cells)
 
     parts = max(1, -(-total // (4 * BLOCK_ROWS)))

@@ -86,6 +86,13 @@ def test_search_with_odd_vectors_and_ties(spark):
     assert multi_index.nearest_neighbours(df.limit(0), df).count() == 0
 
 
+def test_small_tables_give_all_neighbours(spark):
+    rng = np.random.default_rng(5)
+    df = spark.createDataFrame([(i, rng.normal(size=6).tolist()) for i in range(24)], "vec_id long, embedding array<double>")
+    found = multi_index.nearest_neighbours(df, df, count=20).groupBy("query_id").count().collect()
+    assert len(found) == 24 and all(row["count"] == 20 for row in found)
+
+
 def test_token_store_finds_every_text(spark, documents):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
