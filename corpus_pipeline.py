@@ -39,8 +39,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents of small sources until the mixture has its target weights."""
-    return mixing.mix_sources(docs).select(docs.columns)
+    """Repeat documents of small sources until the mixture has its target weights; rows are in mixed order."""
+    return mixing.mix_sources(docs).orderBy("mix_order", "doc_id").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Mixing sources by temperature into budgeted block permutations.
 
-A source's weight is its share of all tokens to the power ``alpha``: 1 keeps the natural mixture and
+A source's weight is its share of all characters, which stand in for tokens, to the power ``alpha``: 1 keeps the natural mixture and
 0 makes all sources equal. The exponent is found by bisection as the smallest one at which the
 weights' entropy stays within its target and no source is repeated more often than allowed. The
 budget is the least at which every source is used in full once, so no document is lost.
@@ -26,7 +26,7 @@ BLOCKS = 1024
 
 
 def find_exponent(sizes: DataFrame, entropy_share: float, max_epochs: float) -> float:
-    """The exponent for a table with one row for each source and its ``share`` of all tokens.
+    """The exponent for a table with one row for each source and its ``share`` of all characters.
 
     ``entropy_share`` is the target, as a share of the entropy of equal weights. Each step halves the
     range with two sums over the sources.

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from millrace.llm import context_mixing, mixing, multi_index, simhash, token_store
 from millrace.llm.components import connected_components
 from millrace.llm.language import held_out
@@ -137,6 +138,11 @@ def test_mixture_flattens_sources_and_keeps_every_document(spark):
     assert len(mixing.mix_sources(df.limit(0)).collect()) == 0
 
 
+def test_pipeline_writes_the_mixture_in_its_order(spark, documents):
+    want = mixing.mix_sources(documents).orderBy("mix_order", "doc_id").select("doc_id").collect()
+    assert corpus_pipeline.mix_by_source(spark, documents, "").select("doc_id").collect() == want
+
+
 def test_mixture_meets_its_entropy_target(spark):
     sizes = spark.createDataFrame([(0.7,), (0.2,), (0.07,), (0.03,)], "share double")
     alpha = mixing.find_exponent(sizes, 0.9, 100.0)
