@@ -115,11 +115,21 @@ class ForestNodes:
     classes: np.ndarray   # class shares of that weight
 
     @classmethod
-    def of(cls, model: RandomForestClassificationModel, spark: SparkSession) -> ForestNodes:
-        """Read the node table that saving a model writes."""
+    def of(cls, model: RandomForestClassificationModel, spark: SparkSession, min_share: float = 0.0) -> ForestNodes:
+        """Read the node table that saving a model writes.
+
+        Nodes below one with less than ``min_share`` of its tree's weight are left out, which bounds the
+        table whatever the number of training rows.
+        """
         path = new_work_folder(spark, "forest")
         model.save(path)
-        table = (spark.read.parquet(f"{path}/data")
+        nodes = spark.read.parquet(f"{path}/data")
+        weights = nodes.select("treeID", "nodeData.*").withColumn("weight", F.aggregate("impurityStats", F.lit(0.0), lambda a, b: a + b))
+        roots = weights.where("id = 0").select("treeID", F.col("weight").alias("whole"))
+        split = weights.where("leftChild >= 0").join(F.broadcast(roots), "treeID").where(F.col("weight") / F.col("whole") >= min_share)
+        kept = (split.select("treeID", F.explode(F.array("leftChild", "rightChild")).alias("id"))
+                .union(roots.select("treeID", F.lit(0).alias("id"))))
+        table = (nodes.withColumn("id", F.col("nodeData.id")).join(kept, ["treeID", "id"], "left_semi")
                  .select("treeID", "nodeData.id", "nodeData.leftChild", "nodeData.rightChild", "nodeData.impurityStats",
                          "nodeData.split.featureIndex", F.get("nodeData.split.leftCategoriesOrThreshold", F.lit(0)).alias("threshold"))
                  .orderBy("treeID", "id").toArrow().to_pandas())
@@ -127,9 +137,12 @@ class ForestNodes:
         totals = stats.sum(axis=1)
         roots = np.flatnonzero(table["id"].to_numpy() == 0)
         root = np.repeat(roots, np.diff(np.append(roots, len(table))))
-        inner = table["leftChild"].to_numpy() >= 0
+        inner = (table["leftChild"].to_numpy() >= 0) & (totals / totals[root] >= min_share)
+        tree, low, high = (table[name].to_numpy().astype(np.int64) << shift for name, shift in (("treeID", 32), ("leftChild", 0), ("rightChild", 0)))
+        places = tree + table["id"].to_numpy()
+        low, high = (np.where(inner, np.searchsorted(places, tree + side), -1) for side in (low, high))
         return cls(roots, np.where(inner, table["featureIndex"].to_numpy(), -1), table["threshold"].fillna(0.0).to_numpy(),
-                   root + table["leftChild"].to_numpy(), root + table["rightChild"].to_numpy(), totals / totals[root], stats / totals[:, None])
+                   low, high, totals / totals[root], stats / totals[:, None])
 
     def predict(self, rows: np.ndarray, depth: int, min_share: float, trees: list[int]) -> dict[int, np.ndarray]:
         """Class of each row by the first ``n`` trees, for each ``n`` in ``trees``.
@@ -187,7 +200,8 @@ def forest_grid_search(data: DataFrame, key: str, features: str, label: str,
             featuresCol=features, labelCol=label, seed=42, bootstrap=bootstrap, impurity=criterion,
             maxDepth=max(_depth(candidates[c]) for c in members), featureSubsetStrategy=str(max_features),
             minInstancesPerNode=leaf, numTrees=max(candidates[c].n_estimators for c in members), maxMemoryInMB=1024)
-        shared = spark.sparkContext.broadcast(ForestNodes.of(forest.fit(tagged.where(F.col("_fold") != fold)), spark))
+        least = min(candidates[c].min_samples_split for c in members)
+        shared = spark.sparkContext.broadcast(ForestNodes.of(forest.fit(tagged.where(F.col("_fold") != fold)), spark, least))
         shapes: dict[tuple, dict[int, int]] = {}
         for c in members:
             shapes.setdefault((_depth(candidates[c]), candidates[c].min_samples_split), {})[candidates[c].n_estimators] = c

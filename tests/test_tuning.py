@@ -17,6 +17,11 @@ def test_derived_forest_predicts_like_the_model(spark, sf001):
     values = np.stack([row.features_vec.toArray() for row in scored])
     assert nodes.predict(values, 30, 0.0, [5])[5].tolist() == [row.prediction for row in scored]
     assert len(set(nodes.predict(values, 30, 1.1, [1])[1].tolist())) == 1  # no node may be split
+    top = tuning.ForestNodes.of(model, spark, 0.1)
+    split = (nodes.feature >= 0) & (nodes.weight >= 0.1)
+    assert len(top.weight) == 5 + 2 * split.sum() < len(nodes.weight)
+    for share in (0.1, 0.3):
+        assert top.predict(values, 30, share, [5])[5].tolist() == nodes.predict(values, 30, share, [5])[5].tolist()
 
 
 def test_small_grid_has_a_row_for_each_candidate(spark, sf001):
