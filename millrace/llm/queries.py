@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import (byte_bpe, context_mixing, language, main_text, mixing, multi_index,
+from millrace.llm import (byte_bpe, context_mixing, language, license_text, main_text, mixing, multi_index,
                           repetition, simhash, token_store)
 from millrace.storage import new_work_folder, read_table
 
@@ -78,3 +78,27 @@ def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
     return main_text.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+#: License names looked for besides the templates, and their labels.
+LICENSE_NAMES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of license names in every document, and labels of all license wording in it.
+
+    ``score`` is the share of the document's words that lie inside license wording.
+    """
+    templates = [(label, name) for name, label in LICENSE_NAMES.items()] + license_text.read_templates()
+    found = license_text.find_licenses(read_table(spark, folder, "documents").select("doc_id", "text"), templates)
+    names = F.filter("license_matches", lambda match: match["template"] < len(LICENSE_NAMES))
+
+    def labels(matches) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda match: match["label"]))), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size(names).cast("long").alias("n_base"),
+        F.array_min(F.transform(names, lambda match: match["start"])).alias("first_word"),
+        F.array_max(F.transform(names, lambda match: match["start"])).alias("last_word"),
+        labels(names).alias("base_labels"), labels(F.col("license_matches")).alias("labels"),
+        F.when(F.col("n_words") > 0, F.col("n_license_words") / F.col("n_words")).otherwise(0.0).alias("score"))
