@@ -7,6 +7,9 @@ growing for trees and ensembles). Functions here fit, predict, and turn model at
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
                                        LogisticRegressionModel, RandomForestClassifier)
@@ -16,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.features import fit_label_index
+from millrace.storage import existing_table
 
 
 def fit_logistic(train: DataFrame, features: str, label: str, **params) -> LogisticRegressionModel:
@@ -69,6 +73,21 @@ def indexed_tree_model(train: DataFrame, label_index_on: DataFrame, slot_index_o
     return Pipeline(stages=[label_model, slot_model, classifier, decoder]).fit(train)
 
 
+def saved_model(spark: SparkSession, path: str, fit: Callable[[], PipelineModel]) -> PipelineModel:
+    """The model saved in the folder ``path``; the first call fits and saves it there.
+
+    A model counts as saved once the table ``saved`` names its folder, so a run that was cut short while it
+    saved leaves nothing that a later one would load. Every call returns the model as read back.
+    """
+    saved = existing_table(spark, f"{path}/saved")
+    if saved is None:
+        name = f"model-{uuid.uuid4().hex}"
+        fit().save(f"{path}/{name}")
+        spark.createDataFrame([(name,)], "name string").coalesce(1).write.mode("append").parquet(f"{path}/saved")
+        saved = spark.read.parquet(f"{path}/saved")
+    return PipelineModel.load(f"{path}/{saved.agg(F.min('name')).first()[0]}")
+
+
 def decision_tree(max_depth: int = 5, max_bins: int = 32, impurity: str = "gini", seed: int = 42):
     return DecisionTreeClassifier(maxDepth=max_depth, maxBins=max_bins, impurity=impurity, seed=seed)
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.operators.classify import saved_model
+from millrace.plans.text import fit_sentence_classifier, labelled_sentences
 from millrace.storage import new_work_folder, read_table
 from millrace.streaming import jobs as J
 from millrace.streaming.source import RECEIPT_SCHEMA, captured_messages
@@ -19,12 +21,17 @@ from millrace.streaming.source import RECEIPT_SCHEMA, captured_messages
 BATCHES = 4
 
 
+def deal_topic(spark: SparkSession, folder: str, work: str) -> str:
+    """Add the captured topic to the folder ``topic`` of ``work``, one file for each small batch."""
+    topic = f"{work}/topic"
+    read_table(spark, folder, "feed_messages").repartitionByRange(BATCHES, "kafka_offset").write.mode("append").parquet(topic)
+    return topic
+
+
 def land(spark: SparkSession, folder: str, work: str | None = None) -> J.Landed:
     """Drain the topic of ``folder``; a folder that was drained into ``work`` before adds nothing twice."""
     work = work or new_work_folder(spark, "messages")
-    topic = f"{work}/topic"
-    read_table(spark, folder, "feed_messages").repartitionByRange(BATCHES, "kafka_offset").write.mode("append").parquet(topic)
-    return J.land_messages(captured_messages(spark, topic), f"{work}/table", f"{work}/checkpoint")
+    return J.land_messages(captured_messages(spark, deal_topic(spark, folder, work)), f"{work}/table", f"{work}/checkpoint")
 
 
 def _land_receipts(spark: SparkSession, folder: str, work: str) -> DataFrame:
@@ -57,19 +64,33 @@ def stream_words(spark: SparkSession, folder: str) -> DataFrame:
     return J.words(land(spark, folder).messages)
 
 
-def _per_batch(spark: SparkSession, folder: str, work: str | None) -> tuple[DataFrame, DataFrame]:
-    """Word counts and the ten most frequent words of each batch, as written below ``work``."""
+def _report(spark: SparkSession, folder: str, work: str | None, table: str, columns: str) -> DataFrame:
+    """Land what is new in the topic, write the reports of its batches below ``work`` and read one of them."""
     work = work or new_work_folder(spark, "messages")
-    counts = J.write_per_batch(J.batch_word_counts(land(spark, folder, work).messages), f"{work}/word-counts")
-    return counts, J.write_per_batch(J.top_words_per_batch(counts, 10), f"{work}/top-words")
+    J.report_new_batches(land(spark, folder, work).messages, work)
+    return spark.read.schema(columns).parquet(f"{work}/{table}")
 
 
 def stream_word_count_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    return _per_batch(spark, folder, work)[0].select("batch_id", "word", "count")
+    """``batch_id, word, count``: each word's occurrences among the messages of one batch."""
+    return _report(spark, folder, work, "word-counts", "batch_id bigint, word string, count bigint").select("batch_id", "word", "count")
 
 
 def stream_batch_sink(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    return _per_batch(spark, folder, work)[1].select("batch_id", "rank", "word", "count")
+    """``batch_id, rank, word, count``: the ten most frequent words of each batch."""
+    return _report(spark, folder, work, "top-words", "batch_id bigint, rank int, word string, count bigint").select(
+        "batch_id", "rank", "word", "count")
+
+
+def stream_classify_messages_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Every message with the label that the sentence classifier gives it.
+
+    The classifier is trained on all labelled sentences at the first run and saved below ``work``; this
+    run and later ones score with the model as read back.
+    """
+    work = work or new_work_folder(spark, "message-labels")
+    model = saved_model(spark, f"{work}/models", lambda: fit_sentence_classifier(labelled_sentences(spark, folder)))
+    return J.score_messages(captured_messages(spark, deal_topic(spark, folder, work)), model, f"{work}/labels", f"{work}/labels-checkpoint")
 
 
 def stream_running_word_totals(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +10,7 @@ from millrace.functions.keys import keyed_split
 from millrace.functions.text import nonword_tokens, whitespace_tokens, word_runs
 from millrace.operators import text as T
 from millrace.operators.metrics import area_under_roc, roc_curve
-from millrace.storage import fit_ready, materialize, new_work_folder, read_table, write_reports
+from millrace.storage import materialize, new_work_folder, read_table, write_reports
 
 SMALL_BUCKETS = 20
 WIDE_BUCKETS = 262144
@@ -95,42 +94,37 @@ def word2vec_job(spark: SparkSession, folder: str, work: str | None = None) -> D
     return vectors.embedded
 
 
-def text_classifier(spark: SparkSession, folder: str, num_buckets: int = WIDE_BUCKETS,
-                    reg_param: float = 0.01, max_iter: int = 100):
-    """Logistic regression on TF-IDF features; IDF and the model see training rows only.
+def labelled_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    return sentences(spark, folder).where(F.col("label").isNotNull())
 
-    Returns ``(scored held-out rows, fitted model)``.
-    """
-    docs = _docs(spark, folder).where(F.col("label").isNotNull())
-    train, test = keyed_split(docs, F.col("sentence_id"), 0.7, "42")
-    hashed_train = T.hash_terms(train, "words", num_buckets)
-    idf = T.fit_idf(hashed_train)
-    features = fit_ready(idf.transform(hashed_train))
-    model = LogisticRegression(featuresCol="tfidf_vector", labelCol="label", maxIter=max_iter,
-                               regParam=reg_param).fit(features)
-    features.unpersist()
-    scored = model.transform(idf.transform(T.hash_terms(test, "words", num_buckets)))
-    p1 = vector_to_array("probability").getItem(1)
-    out = scored.select("sentence_id", "label", p1.alias("probability"),
-                        F.when(p1 > 0.5, 1.0).otherwise(0.0).alias("prediction"))
-    return out, model
+
+def fit_sentence_classifier(train: DataFrame) -> PipelineModel:
+    """The sentence classifier, fitted on rows ``sentence, label``."""
+    docs = train.select(whitespace_tokens(F.col("sentence")).alias("words"), "label")
+    return T.fit_text_classifier(docs, "words", "label", num_buckets=WIDE_BUCKETS, reg_param=0.01, max_iter=100)
+
+
+def text_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out sentences with their scores; the classifier sees training rows only."""
+    train, test = keyed_split(labelled_sentences(spark, folder), F.col("sentence_id"), 0.7, "42")
+    return T.classify_texts(test, fit_sentence_classifier(train), "sentence", ["sentence_id", "label"])
 
 
 def text_classifier_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Scored held-out sentences; the area under their ROC curve goes to ``auc`` in ``work``."""
-    scored = materialize(text_classifier(spark, folder)[0], spark, "scores")
+    scored = materialize(text_classifier(spark, folder), spark, "scores")
     write_reports(work or new_work_folder(spark, "text-classifier"), auc=area_under_roc(scored, "probability"))
     return scored
 
 
 def text_classifier_roc(spark: SparkSession, folder: str) -> DataFrame:
     """``point, threshold, fpr, tpr``: exact ROC curve of the sentence classifier on its held-out rows."""
-    scored = text_classifier(spark, folder)[0].select(F.col("probability").alias("score"), "label")
+    scored = text_classifier(spark, folder).select(F.col("probability").alias("score"), "label")
     return roc_curve(materialize(scored, spark, "scores"))
 
 
 def text_classifier_auc(spark: SparkSession, folder: str) -> DataFrame:
     """``positives, negatives, auc`` of the TF-IDF sentence classifier on its held-out rows."""
-    scored = text_classifier(spark, folder)[0]
+    scored = text_classifier(spark, folder)
     scored = materialize(scored.select(F.col("probability").alias("score"), "label"), spark, "scores")
     return area_under_roc(scored)

@@ -66,13 +66,20 @@ def write_reports(work: str, **tables: DataFrame) -> None:
         table.write.parquet(f"{work}/{name}")
 
 
-def latest_snapshot(spark: SparkSession, table: str) -> tuple[DataFrame | None, int]:
-    """Rows and number of the newest snapshot in the folder ``table``; ``(None, -1)`` before the first."""
+def existing_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table in a folder, or None before a write there has ended."""
     try:
-        snapshots = spark.read.parquet(table)
+        return spark.read.parquet(path)
     except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
+        return None
+
+
+def latest_snapshot(spark: SparkSession, table: str) -> tuple[DataFrame | None, int]:
+    """Rows and number of the newest snapshot in the folder ``table``; ``(None, -1)`` before the first."""
+    snapshots = existing_table(spark, table)
+    if snapshots is None:
         return None, -1
     newest = snapshots.agg(F.max("snapshot")).first()[0]
     if newest is None:  # only an empty snapshot so far

@@ -5,21 +5,29 @@ de-duplication whose state is keyed by the message key and partitioned across th
 the file sink commits each micro-batch atomically and the checkpoint records progress, so a
 stop and restart resumes where it stopped and a replayed batch replaces its own files.
 
-Every landed message carries ``batch_ts``, the micro-batch's trigger time (constant within a
-batch, rising across batches), which records which messages each batch held. Per-batch word
+Every landed message carries ``batch_ts``, the micro-batch's trigger time in microseconds (constant
+within a batch, rising across batches), which records which messages each batch held. Per-batch word
 counts, the per-batch top ten and running totals are computed from the landed table, so they
 follow the batches exactly and are recomputed identically after any restart.
+
+A topic that never ends is followed in short drains (:func:`follow_word_counts`): each lands what has
+arrived, then counts and writes the batches that are new, until the caller stops it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from threading import Event
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.text import space_words
-from millrace.storage import add_snapshot, latest_snapshot
+from millrace.operators.text import classify_texts
+from millrace.storage import add_snapshot, existing_table, latest_snapshot
 from millrace.streaming.source import MESSAGE_KEY
 
 
@@ -47,9 +55,27 @@ def distinct_messages(stream: DataFrame, dedup_horizon: str | None = None) -> Da
 
 @dataclass
 class Landed:
-    messages: DataFrame      # the landed table (batch reader)
+    messages: DataFrame | None      # the landed table (batch reader); None while the query runs
     path: str
     checkpoint: str
+    query: StreamingQuery | None = None     # the running query, to watch or stop
+
+
+def keep_state_on_disk(stream: DataFrame) -> None:
+    """Keep stream state in RocksDB unless the session says otherwise: message keys outgrow executor memory."""
+    settings = stream.sparkSession.conf
+    if settings.get(STATE_STORE, IN_MEMORY) == IN_MEMORY:
+        settings.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
+def drain(rows: DataFrame, path: str, checkpoint: str) -> DataFrame:
+    """Append everything a stream has to the folder ``path`` and return the table there.
+
+    A later call with the same ``checkpoint`` goes on after the last committed batch.
+    """
+    (rows.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+     .outputMode("append").trigger(availableNow=True).start().awaitTermination())
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def land_messages(stream: DataFrame, path: str, checkpoint: str,
@@ -58,15 +84,13 @@ def land_messages(stream: DataFrame, path: str, checkpoint: str,
     """Write each distinct message once to ``path`` (partitioned by ``event_date``).
 
     With ``trigger_once_available`` the query drains everything available, then stops; a later
-    call with the same ``checkpoint`` continues after the last committed batch.
+    call with the same ``checkpoint`` continues after the last committed batch. Without it the query
+    goes on in the background and is returned as ``query``.
     """
-    # message keys outgrow executor memory, so their state lives in RocksDB unless the session says otherwise
-    settings = stream.sparkSession.conf
-    if settings.get(STATE_STORE, IN_MEMORY) == IN_MEMORY:
-        settings.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    keep_state_on_disk(stream)
     out = (distinct_messages(stream, dedup_horizon)
            .withColumn("event_date", utc_date(F.col("created_at")))
-           .withColumn("batch_ts", F.current_timestamp()))
+           .withColumn("batch_ts", F.unix_micros(F.current_timestamp())))
     writer = (out.writeStream.format("parquet").option("path", path)
               .option("checkpointLocation", checkpoint).partitionBy("event_date")
               .outputMode("append"))
@@ -76,7 +100,7 @@ def land_messages(stream: DataFrame, path: str, checkpoint: str,
         writer = writer.trigger(processingTime=processing_time)
     query = writer.start()
     if not trigger_once_available:
-        return Landed(None, path, checkpoint)
+        return Landed(None, path, checkpoint, query)
     query.awaitTermination()
     return Landed(stream.sparkSession.read.schema(out.schema).parquet(path), path, checkpoint)
 
@@ -108,12 +132,16 @@ def batch_ids(landed: DataFrame) -> DataFrame:
             .select("batch_ts", (F.row_number().over(order) - 1).cast("bigint").alias("batch_id")))
 
 
-def batch_word_counts(landed: DataFrame) -> DataFrame:
-    """``batch_id, word, count``: occurrences of each word among each batch's messages only."""
+def count_words(landed: DataFrame, batches: DataFrame) -> DataFrame:
+    """``batch_id, word, count`` of the batches in ``batch_ts, batch_id``, which has one row for each batch."""
     counted = (landed.select("batch_ts", F.explode(space_words(F.col("value"))).alias("word"))
                .groupBy("batch_ts", "word").agg(F.count(F.lit(1)).alias("count")))
-    return (counted.join(F.broadcast(batch_ids(landed)), "batch_ts")
-            .select("batch_id", "word", "count"))
+    return counted.join(F.broadcast(batches), "batch_ts").select("batch_id", "word", "count")
+
+
+def batch_word_counts(landed: DataFrame) -> DataFrame:
+    """``batch_id, word, count``: occurrences of each word among each batch's messages only."""
+    return count_words(landed, batch_ids(landed))
 
 
 def top_words_per_batch(counts: DataFrame, n: int = 10) -> DataFrame:
@@ -130,7 +158,42 @@ def write_per_batch(df: DataFrame, path: str) -> DataFrame:
     """
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(path))
-    return df.sparkSession.read.parquet(path).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def report_new_batches(landed: DataFrame, work: str, top: int = 10) -> list[int]:
+    """Write word counts and top words of the batches that have none yet; returns their numbers.
+
+    They go to ``word-counts`` and ``top-words`` below ``work``. The table ``batches`` there lists what is
+    written. A batch enters it last, so one that was cut short is written again under the same number.
+    """
+    spark = landed.sparkSession
+    written = existing_table(spark, f"{work}/batches")
+    last, count = written.agg(F.max("batch_ts"), F.count(F.lit(1))).first() if written else (None, 0)
+    new = landed.where(F.col("batch_ts") > (last or 0))
+    times = sorted(row.batch_ts for row in new.select("batch_ts").distinct().collect())  # one row for each batch
+    if not times:
+        return []
+    numbers = list(range(count, count + len(times)))
+    batches = spark.createDataFrame(list(zip(times, numbers)), "batch_ts bigint, batch_id bigint").coalesce(1)
+    counts = write_per_batch(count_words(new, batches), f"{work}/word-counts")
+    write_per_batch(top_words_per_batch(counts.where(F.col("batch_id") >= count), top), f"{work}/top-words")
+    batches.write.mode("append").parquet(f"{work}/batches")
+    return numbers
+
+
+def follow_word_counts(stream: DataFrame, work: str, stop: Event, pause: float = 1.0) -> Iterator[list[int]]:
+    """Count a topic's words while it grows, until ``stop`` is set.
+
+    Each round lands the messages that have arrived and writes the counts of their batches (see
+    :func:`report_new_batches`), then yields the numbers of these batches and waits ``pause`` seconds. A later
+    call with the same ``work`` goes on where this one stopped.
+    """
+    while True:
+        landed = land_messages(stream, f"{work}/table", f"{work}/checkpoint").messages
+        yield report_new_batches(landed, work)
+        if stop.wait(pause):
+            return
 
 
 def running_word_totals(counts: DataFrame) -> DataFrame:
@@ -145,7 +208,7 @@ def add_to_totals(landed: DataFrame, table: str) -> DataFrame:
     batches after that time are counted and added.
     """
     totals, counted_to = latest_snapshot(landed.sparkSession, table)
-    trigger = F.unix_micros("batch_ts")
+    trigger = F.col("batch_ts")
     new = landed.where(trigger > counted_to)
     last = new.agg(F.max(trigger)).first()[0]
     if last is None and totals is not None:
@@ -166,3 +229,10 @@ def late_messages(messages: DataFrame, receipts: DataFrame, after_seconds: int =
     return (messages.select(*MESSAGE_KEY, "created_at").join(receipts.select(*MESSAGE_KEY, "received_at"), MESSAGE_KEY, "left")
             .groupBy(hour.alias("hour"))
             .agg(F.count(F.lit(1)).alias("messages"), F.count_if(arrived > after_seconds * 1_000_000).alias("late_messages")))
+
+
+def score_messages(stream: DataFrame, model: PipelineModel, path: str, checkpoint: str) -> DataFrame:
+    """``topic, kafka_partition, kafka_offset, probability, prediction``: each distinct message once, labelled
+    by a text classifier. A later call with the same ``checkpoint`` adds the messages that are new."""
+    keep_state_on_disk(stream)
+    return drain(classify_texts(distinct_messages(stream), model, "value", MESSAGE_KEY), path, checkpoint)

@@ -3,13 +3,17 @@
 import datetime as dt
 import os
 import tempfile
+import threading
 
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from millrace.operators.prepare import upsert_latest
+from millrace.operators.text import classify_texts
+from millrace.plans import streams
 from millrace.sources import ingest
 from millrace.sources.lines import read_ratings_int
 from millrace.storage import read_table
@@ -68,6 +72,66 @@ def test_per_batch_counts_and_restart(spark):
     assert rewritten.count() == written
 
 
+def test_word_counts_follow_a_growing_topic(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = os.path.join(work, "topic")
+    os.makedirs(src)
+    _write_messages(src, "f1.parquet", [("t", 0, 0, None, "a b a", T0)])
+    _write_messages(src, "f2.parquet", [("t", 0, 1, None, "b", T0), ("t", 0, 0, None, "a b a", T0)])
+
+    def written(name):
+        return {(r.batch_id, r.word): r["count"] for r in spark.read.parquet(f"{work}/{name}").collect()}
+
+    def files():
+        return {name for _, _, names in os.walk(f"{work}/word-counts") for name in names if name.startswith("part-")}
+
+    stop = threading.Event()
+    rounds = J.follow_word_counts(captured_messages(spark, src), work, stop, pause=0.01)
+    assert next(rounds) == [0, 1]
+    first, old = {(0, "a"): 2, (0, "b"): 1, (1, "b"): 1}, files()
+    assert written("word-counts") == written("top-words") == first
+    assert next(rounds) == []
+    _write_messages(src, "f3.parquet", [("t", 0, 2, None, "c b", T0), ("t", 0, 1, None, "b", T0)])
+    assert next(rounds) == [2]
+    assert written("word-counts") == first | {(2, "b"): 1, (2, "c"): 1}
+    assert old < files()  # files of earlier batches are not written again
+    stop.set()
+    assert list(rounds) == []
+
+    # a batch that was written but not listed is written again, under the same number
+    late = spark.createDataFrame([(5, "x")], "batch_ts bigint, value string")
+    again = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    J.write_per_batch(J.batch_word_counts(late), f"{again}/word-counts")
+    assert J.report_new_batches(late, again) == [0] and J.report_new_batches(late, again) == []
+    assert spark.read.parquet(f"{again}/word-counts").count() == 1
+
+
+def test_running_query_can_be_stopped(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{work}/topic")
+    _write_messages(f"{work}/topic", "f1.parquet", [("t", 0, 0, None, "a", T0)])
+    landed = J.land_messages(captured_messages(spark, f"{work}/topic"), f"{work}/out", f"{work}/ck", trigger_once_available=False)
+    landed.query.processAllAvailable()
+    landed.query.stop()
+    assert not landed.query.isActive and spark.read.parquet(landed.path).count() == 1
+
+
+def test_messages_are_labelled_by_the_saved_model(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = streams.stream_classify_messages_job(spark, sf0001, work).collect()
+    messages = read_table(spark, sf0001, "feed_messages").dropDuplicates(["topic", "kafka_partition", "kafka_offset"])
+    model = PipelineModel.load(f"{work}/models/{spark.read.parquet(f'{work}/models/saved').first().name}")
+    want = classify_texts(messages, model, "value", ["topic", "kafka_partition", "kafka_offset"]).collect()
+    assert sorted(first) == sorted(want)
+    assert {row.prediction for row in first} == {0.0, 1.0}
+    texts = spark.createDataFrame([("Sat the cat",), ("CAT\tsat\nthe",), (None,)], "value string")
+    same, other_order, empty = (row.probability for row in classify_texts(texts, model, "value", []).collect())
+    assert abs(same - other_order) < 1e-9 and 0 < empty < 1
+    # a second run loads the same model, and copies of messages add nothing
+    again = streams.stream_classify_messages_job(spark, sf0001, work).collect()
+    assert sorted(again) == sorted(first) and spark.read.parquet(f"{work}/models/saved").count() == 1
+
+
 def test_words_keep_positions_and_empty_words(spark):
     df = spark.createDataFrame([("t", 0, 1, " A  b ")], "topic string, kafka_partition int, kafka_offset bigint, value string")
     rows = J.words(df).orderBy("pos").collect()
