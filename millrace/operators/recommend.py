@@ -1,7 +1,7 @@
 """Collaborative filtering and rating baselines.
 
 Explicit alternating least squares (MLlib ALS) factorises the rating matrix block-wise;
-top-k lists come from its blocked scoring, which never materialises users x movies.
+top-k lists come from an exact search (:mod:`millrace.operators.topk`), which scores few of all pairs.
 Ids must fit in 32 bits, which the rating readers check up front.
 """
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.keys import fold_of
 from millrace.operators.metrics import rmse
+from millrace.operators.topk import top_products
 from millrace.storage import checkpoint_root, fit_ready
 
 
@@ -51,31 +52,23 @@ def predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
     return model.transform(pairs)
 
 
-def _ranked(recs: DataFrame, key: str, other: str) -> DataFrame:
-    """Flatten ``key, recommendations`` into ``key, rank, other, score`` (rank 1 first;
-    equal scores ordered by the lower id)."""
-    ordered = F.array_sort(
-        F.col("recommendations"),
-        lambda a, b: F.when(a["rating"] > b["rating"], -1).when(a["rating"] < b["rating"], 1)
-        .when(a[other] < b[other], -1).when(a[other] > b[other], 1).otherwise(0))
-    return (recs.select(key, F.posexplode(ordered).alias("pos", "r"))
-            .select(F.col(key).cast("int"), (F.col("pos") + 1).cast("int").alias("rank"),
-                    F.col(f"r.{other}").cast("int").alias(other),
-                    F.col("r.rating").cast("float").alias("score")))
+def _best(of: DataFrame, among: DataFrame, key: str, other: str, k: int,
+          chosen: DataFrame | None) -> DataFrame:
+    """``key, rank, other, score`` by exact search; ``chosen`` keeps only the ids it names."""
+    if chosen is not None:
+        of = of.join(chosen.select(F.col(key).alias("id")), "id", "left_semi")
+    return top_products(of, among, k).select(F.col("id").cast("int").alias(key), F.col("rank").cast("int").alias("rank"),
+                                             F.col("other").cast("int").alias(other), "score")
 
 
 def recommend_for_users(model: ALSModel, k: int = 10, users: DataFrame | None = None) -> DataFrame:
-    """``user_id, rank, movie_id, score``: each user's ``k`` highest-scoring movies."""
-    recs = (model.recommendForUserSubset(users, k) if users is not None
-            else model.recommendForAllUsers(k))
-    return _ranked(recs, model.getUserCol(), model.getItemCol())
+    """``user_id, rank, movie_id, score``: each user's ``k`` highest-scoring movies, equal scores by movie id."""
+    return _best(model.userFactors, model.itemFactors, model.getUserCol(), model.getItemCol(), k, users)
 
 
 def recommend_for_items(model: ALSModel, k: int = 10, items: DataFrame | None = None) -> DataFrame:
-    """``movie_id, rank, user_id, score``: each movie's ``k`` highest-scoring users."""
-    recs = (model.recommendForItemSubset(items, k) if items is not None
-            else model.recommendForAllItems(k))
-    return _ranked(recs, model.getItemCol(), model.getUserCol())
+    """``movie_id, rank, user_id, score``: each movie's ``k`` highest-scoring users, equal scores by user id."""
+    return _best(model.itemFactors, model.userFactors, model.getItemCol(), model.getUserCol(), k, items)
 
 
 @dataclass
