@@ -6,11 +6,11 @@ and lives on the driver; applying it to rows is a projection that needs no shuff
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.feature import IndexToString, StringIndexer, StringIndexerModel, VectorIndexer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import ChiSquareTest
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,23 +86,67 @@ class ChiSquared:
     selected_slots: list[int]
 
 
+def slot_statistics(df: DataFrame, values: str, label: str) -> DataFrame:
+    """``slot, statistic, dof``: Pearson's chi-squared statistic of each slot against the label.
+
+    Every distinct value of a slot is a category, however many there are: the table of values by labels is
+    counted and summed in Spark, and a value's cells are as many as there are labels.
+    """
+    cells = (df.select(F.posexplode(values).alias("slot", "value"), F.col(label).alias("label"))
+             .groupBy("slot", "value", "label").agg(F.count(F.lit(1)).alias("seen")))
+    columns = cells.groupBy("slot", "label").agg(F.sum("seen").alias("of_label"))
+    totals = columns.groupBy("slot").agg(F.sum("of_label").alias("rows"), F.count(F.lit(1)).alias("labels"))
+    of_value = F.sum("seen").over(Window.partitionBy("slot", "value"))
+    # one row for each slot and label
+    known = cells.withColumn("of_value", of_value).join(F.broadcast(columns.join(totals, "slot")), ["slot", "label"])
+    expected = F.col("of_value") * F.col("of_label") / F.col("rows")
+    by_value = known.groupBy("slot", "value").agg(
+        F.sum((F.col("seen") - expected) ** 2 / expected).alias("counted"), F.sum(expected).alias("expected"),
+        F.first("of_value").alias("of_value"), F.first("labels").alias("labels"))
+    # a cell without rows adds what was expected in it
+    return by_value.groupBy("slot").agg(
+        F.sum(F.col("counted") + F.col("of_value") - F.col("expected")).alias("statistic"),
+        ((F.count(F.lit(1)) - 1) * (F.first("labels") - 1)).alias("dof"))
+
+
+def chi_squared_tail(statistic: float, dof: int) -> float:
+    """Probability that a chi-squared variable of ``dof`` degrees of freedom is at least ``statistic``."""
+    a, x = dof / 2, statistic / 2
+    if dof == 0 or x <= 0:
+        return 1.0
+    scale = math.exp(a * math.log(x) - x - math.lgamma(a))
+    if x < a + 1:  # series of the lower tail
+        term = total = 1 / a
+        count = a
+        while term > total * 1e-17:
+            count += 1
+            term *= x / count
+            total += term
+        return max(0.0, 1 - scale * total)
+    # continued fraction of the upper tail, by Lentz's rule
+    tiny = 1e-300
+    b = x + 1 - a
+    c, d = 1 / tiny, 1 / b
+    result, i = d, 0
+    while True:
+        i += 1
+        factor = i * (a - i)
+        b += 2
+        d = 1 / (factor * d + b or tiny)
+        c = b + factor / c or tiny
+        result *= c * d
+        if abs(c * d - 1) < 1e-15:
+            return scale * result
+
+
 def chi_squared_select(df: DataFrame, values: str, label: str, num_top: int) -> ChiSquared:
     """Pearson's chi-squared test of each slot (every distinct value a category) against the
     label; the ``num_top`` slots with the smallest p-values are kept, ties to the lower slot."""
-    tests = ChiSquareTest.test(df.select(array_to_vector(values).alias("_v"), F.col(label).alias("_y")),
-                               "_v", "_y", flatten=True)
-    ranked = tests.select(F.col("featureIndex").cast("int").alias("slot"),
-                          F.col("statistic").alias("statistic"),
-                          F.col("degreesOfFreedom").cast("int").alias("dof"),
-                          F.col("pValue").alias("p_value"))
-    rows = ranked.collect()  # one row per slot
-    order = sorted(rows, key=lambda r: (r["p_value"], r["slot"]))
-    chosen = sorted(r["slot"] for r in order[:num_top])
-    spark = df.sparkSession
-    table = spark.createDataFrame(
-        [(r["slot"], float(r["statistic"]), r["dof"], float(r["p_value"]), r["slot"] in chosen)
-         for r in sorted(rows, key=lambda r: r["slot"])],
-        "slot int, statistic double, dof int, p_value double, selected boolean")
+    rows = [(r.slot, float(r.statistic), int(r.dof), chi_squared_tail(r.statistic, r.dof))
+            for r in slot_statistics(df, values, label).orderBy("slot").collect()]  # one row per slot
+    chosen = sorted(slot for slot, _, _, _ in sorted(rows, key=lambda r: (r[3], r[0]))[:num_top])
+    table = df.sparkSession.createDataFrame([(*row, row[0] in chosen) for row in rows],
+                                            "slot int, statistic double, dof int, p_value double, selected boolean")
     return ChiSquared(table, chosen)
 
 

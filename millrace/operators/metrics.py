@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 
 # ---------------------------------------------------------------- binary curves
 
+def _scored_rows(scored: DataFrame, score: str, label: str) -> DataFrame:
+    return scored.where(F.col(label).isin(0, 1) & F.col(score).isNotNull())
+
+
 def score_counts(scored: DataFrame, score: str, label: str, num_buckets: int = 0) -> DataFrame:
     """Exact running counts at every distinct score, in falling score order.
 
@@ -25,7 +29,7 @@ def score_counts(scored: DataFrame, score: str, label: str, num_buckets: int = 0
     Labels other than 0 and 1 are left out.
     """
     spark = scored.sparkSession
-    rows = scored.where(F.col(label).isin(0, 1) & F.col(score).isNotNull()).select(
+    rows = _scored_rows(scored, score, label).select(
         F.col(score).cast("double").alias("threshold"), F.col(label).cast("int").alias("y"))
     per_score = rows.groupBy("threshold").agg(
         F.sum("y").cast("bigint").alias("pos"), F.sum(1 - F.col("y")).cast("bigint").alias("neg"))
@@ -100,8 +104,16 @@ def _with_end_points(points: DataFrame, last_point: Column) -> DataFrame:
     return points.select(F.inline(rows))
 
 
+def _end_points(scored: DataFrame) -> DataFrame:
+    """The curve of a table without any score."""
+    return scored.sparkSession.createDataFrame([(0, None, 0.0, 0.0), (1, None, 1.0, 1.0)],
+                                               "point bigint, threshold double, fpr double, tpr double")
+
+
 def roc_curve(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """``point, threshold, fpr, tpr``: (0, 0), one point per distinct score, then (1, 1)."""
+    if _scored_rows(scored, score, label).isEmpty():
+        return _end_points(scored)
     counts = score_counts(scored, score, label)
     inner = counts.select("point", "threshold", "D", _rate(F.col("fp"), F.col("N")).alias("fpr"),
                           _rate(F.col("tp"), F.col("P")).alias("tpr"))
@@ -145,6 +157,8 @@ def approx_roc_curve(scored: DataFrame, score: str = "score", label: str = "labe
     Each run is one point: threshold = its highest score, rates counted down to its lowest
     score, so every inner point lies exactly on the exact curve.
     """
+    if _scored_rows(scored, score, label).isEmpty():
+        return _end_points(scored)
     c = score_counts(scored, score, label)
     d = F.col("D")
     runs_total = F.least(d, F.lit(max_runs))
@@ -171,7 +185,9 @@ def trapezoid_area(curve: DataFrame) -> DataFrame:
 def approx_area_under_roc(scored: DataFrame, score: str = "score", label: str = "label",
                           max_runs: int = 1000) -> DataFrame:
     """``auc`` of the down-sampled curve (at most ``max_runs`` + 2 points: a single-task window
-    over them is cheap)."""
+    over them is cheap); 0 without any score, as for the exact curve."""
+    if _scored_rows(scored, score, label).isEmpty():
+        return scored.sparkSession.createDataFrame([(0.0,)], "auc double")
     return trapezoid_area(approx_roc_curve(scored, score, label, max_runs))
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import features as FE
+from millrace.operators.impute import fill_gaps, fit_regressions
 from millrace.sources.tables import complete_array
-from millrace.storage import new_work_folder, read_table, write_reports
+from millrace.storage import materialize, new_work_folder, read_table, write_reports
 
 
 def distinct_specimens(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,3 +49,19 @@ def chisq_selector_job(spark: SparkSession, folder: str, work: str | None = None
 
 def chisq_select(spark: SparkSession, folder: str) -> DataFrame:
     return _selection(spark, folder)[1]
+
+
+READINGS = 4
+
+
+def impute_measurements_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Specimens with at most one missing reading, which is predicted from the other three.
+
+    Those that can't be repaired go to ``quarantine`` in ``work``, each with its reason.
+    """
+    specimens = distinct_specimens(spark, folder)
+    fitted = fit_regressions(specimens, "measurements", READINGS)
+    judged = materialize(fill_gaps(specimens, "measurements", READINGS, fitted), spark, "filled-specimens")
+    write_reports(work or new_work_folder(spark, "specimens"),
+                  quarantine=judged.where(F.col("reason").isNotNull()).select("specimen_id", "measurements", "species", "reason"))
+    return judged.where(F.col("reason").isNull()).select("specimen_id", "measurements", "filled_slot", "species")

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.keys import keyed_split
 from millrace.operators import recommend as R
 from millrace.operators.metrics import rmse
-from millrace.operators.prepare import distinct_key_subset
+from millrace.operators.prepare import distinct_key_subset, upsert_latest
+from millrace.operators.topk import top_products
 from millrace.sources.lines import ratings_parsed, read_ratings, read_ratings_int
-from millrace.storage import fit_ready, new_work_folder, read_table, write_reports
+from millrace.storage import fit_ready, materialize, new_work_folder, read_table, write_reports
 
 # Settings of the rating factorisation.
 RANK, MAX_ITER, REG_PARAM = 10, 10, 0.01
@@ -126,13 +127,54 @@ def als_cross_validate(spark: SparkSession, folder: str, work: str | None = None
     return results
 
 
+LIKE_AT_LEAST = 4.0
+#: One rating in so many of a user, the latest ones, tests the recommendations.
+TEST_SHARE = 5
+
+
+def recommendation_backtest_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Ten movies recommended to each user from earlier ratings, and how many of them the user liked later.
+
+    The ten most rated movies that the user has not rated earlier stand beside them as ``popular``. The
+    ``factors`` of the model go to ``work``.
+    """
+    ratings = upsert_latest(None, read_ratings_int(read_table(spark, folder, "rating_lines")), ["user_id", "movie_id"],
+                            ["rated_at", "rating"], [])
+    user = Window.partitionBy("user_id")
+    place = F.row_number().over(user.orderBy("rated_at", "movie_id"))
+    count = F.count(F.lit(1)).over(user)
+    ratings = materialize(ratings.withColumn("later", place > count - F.floor(count / TEST_SHARE)), spark, "ratings")
+    earlier = ratings.where(~F.col("later"))
+    model = R.fit_als(earlier, rank=RANK, max_iter=MAX_ITER, reg_param=REG_PARAM)
+    write_reports(work or new_work_folder(spark, "recommendation-backtest"), factors=R.factor_table(model))
+
+    liked = F.col("later") & (F.col("rating") >= LIKE_AT_LEAST)
+    users = ratings.groupBy("user_id").agg(
+        F.collect_set(F.when(~F.col("later"), F.col("movie_id"))).alias("excluded"),
+        F.collect_set(F.when(liked, F.col("movie_id"))).alias("liked"))
+    # places by number of ratings, as vectors of one element; one row for each movie
+    by_count = Window.orderBy("count", F.desc("movie_id"))
+    popular = (earlier.groupBy("movie_id").count()
+               .select(F.col("movie_id").alias("id"), F.array(F.row_number().over(by_count).cast("float")).alias("features")))
+    own = users.select(F.col("user_id").alias("id"), "excluded")
+    lists = {"recommended": top_products(model.userFactors.join(own, "id"), model.itemFactors, TOP_K),
+             "popular": top_products(own.withColumn("features", F.array(F.lit(1.0).cast("float"))), popular, TOP_K)}
+    for name, best in lists.items():
+        ordered = F.transform(F.array_sort(F.collect_list(F.struct("rank", "other"))), lambda one: one["other"].cast("int"))
+        users = users.join(best.groupBy(F.col("id").alias("user_id")).agg(ordered.alias(name)), "user_id", "left")
+    none = F.array().cast("array<int>")
+    hits = {f"{short}_hits": F.size(F.array_intersect(F.coalesce(name, none), "liked")).cast("bigint")
+            for short, name in (("model", "recommended"), ("popular", "popular"))}
+    return users.select(F.col("user_id").cast("int").alias("user_id"), *(F.coalesce(name, none).alias(name) for name in lists),
+                        F.size("liked").cast("bigint").alias("liked_later"), *(column.alias(name) for name, column in hits.items()))
+
+
 def item_mean_baseline_rmse(spark: SparkSession, folder: str) -> DataFrame:
     ratings = read_ratings(read_table(spark, folder, "rating_lines")).withColumn("pair_key", _pair_key())
     train, test = keyed_split(ratings, F.col("pair_key"), 0.8, "42")
     return R.item_mean_baseline(train, test)
 
 
-LIKE_AT_LEAST = 4.0
 PAIR_SUPPORT = 0.1
 
 

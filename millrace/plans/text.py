@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from millrace.functions.keys import keyed_split
 from millrace.functions.text import nonword_tokens, whitespace_tokens, word_runs
 from millrace.operators import text as T
+from millrace.operators.keywords import top_terms
 from millrace.operators.metrics import area_under_roc, roc_curve
 from millrace.storage import materialize, new_work_folder, read_table, write_reports
 
@@ -74,6 +75,11 @@ def tfidf_job(spark: SparkSession, folder: str, work: str | None = None) -> Data
     return result.rows.withColumnRenamed("weight", "tfidf")
 
 
+def sentence_keywords_job(spark: SparkSession, folder: str) -> DataFrame:
+    """``sentence_id, rank, word, tf, weight``: the five words that characterise each sentence best."""
+    return top_terms(_docs(spark, folder, keep=()), "sentence_id", "words", 5)
+
+
 def _word_vectors(spark: SparkSession, folder: str) -> T.WordVectors:
     return T.word_vectors(_docs(spark, folder, keep=()), "sentence_id", "words",
                           vector_size=3, window=5, min_count=0, max_iter=1, seed=42)

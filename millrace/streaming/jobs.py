@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.text import space_words
+from millrace.functions.times import utc_date
 from millrace.operators.text import classify_texts
 from millrace.storage import add_snapshot, existing_table, latest_snapshot
 from millrace.streaming.source import MESSAGE_KEY
@@ -35,11 +36,6 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 IN_MEMORY = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
-def utc_date(ts) -> "F.Column":
-    """Calendar date of a timestamp in UTC, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
 def distinct_messages(stream: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
     """Drop copies of a message.
 
