@@ -27,6 +27,8 @@ from millrace.llm.pretokenize import LETTER, character_classes
 UNKNOWN = "und"
 #: Width of the hashed presence vector for each n-gram length.
 SLOTS = {1: 1 << 10, 2: 1 << 13, 3: 1 << 14}
+#: Parts into which each label's texts are dealt before the sample is chosen.
+PARTS = 64
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
 
@@ -79,17 +81,26 @@ class LanguageModel:
         return [self.languages[k] if ok else UNKNOWN for k, ok in zip(best, letters)], scores
 
 
-def fit_kernel(blocks: list[np.ndarray], labels: list[str], landmarks: int, ridge: float) -> LanguageModel:
-    """Kernel ridge regression of one-versus-rest answers on ``landmarks`` of the given texts."""
+def fit_kernel(bits: np.ndarray, labels: list[str], landmarks: int, ridge: float) -> LanguageModel:
+    """Kernel ridge regression of one-versus-rest answers on ``landmarks`` of the given texts.
+
+    ``bits`` has the packed presence bits of each text. They are unpacked a block at a time.
+    """
     languages = sorted(set(labels))
-    scaled = [_scaled(block) for block in blocks]
+    cuts = np.cumsum(list(SLOTS.values()))[:-1]
+
+    def scaled(rows: np.ndarray) -> list[np.ndarray]:
+        return [_scaled(part) for part in np.split(np.unpackbits(rows, axis=1).astype(bool), cuts, axis=1)]
+
     chosen = np.random.default_rng(7).permutation(len(labels))[:landmarks]
-    kernel = sum(part @ part[chosen].T for part in scaled).astype(float)
+    marks = scaled(bits[chosen])
+    kernel = np.concatenate([sum(part @ mark.T for part, mark in zip(scaled(bits[at:at + 1000]), marks))
+                             for at in range(0, len(bits), 1000)]).astype(float)
     answers = np.where(np.array(labels)[:, None] == np.array(languages), 1.0, -1.0)
     inner = kernel[chosen]
     system = kernel.T @ kernel + ridge * inner + 1e-6 * len(labels) * np.eye(len(chosen))
     alphas = np.linalg.solve(system, kernel.T @ answers).astype(np.float32)
-    return LanguageModel(languages, [part[chosen].T @ alphas for part in scaled])
+    return LanguageModel(languages, [mark.T @ alphas for mark in marks])
 
 
 def train_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "lang",
@@ -99,10 +110,14 @@ def train_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text"
     Tasks turn the chosen texts into presence bits, so the driver gets about 3 kB for each of them
     whatever their length.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
+    place = F.xxhash64("key")
     chosen = (labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull())
-              .select(key, label).withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= per_language).select(key).distinct())
+              .select(F.col(key).alias("key"), F.col(label).alias("label"), F.pmod(place, F.lit(PARTS)).alias("part")))
+    # the first of each part, then of each label, so that a common label is not ranked by one task
+    for group in (["label", "part"], ["label"]):
+        order = Window.partitionBy(*group).orderBy(place, "key")
+        chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
+    chosen = chosen.select(F.col("key").alias(key)).distinct()
     sample = labelled.select(key, text, label).join(F.broadcast(chosen), key, "left_semi")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,8 +135,7 @@ def train_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text"
                   key=lambda r: (r.place, r.label, r.bits))
     if not rows:
         return LanguageModel([], [])
-    seen = np.unpackbits(np.array([np.frombuffer(r.bits, np.uint8) for r in rows]), axis=1).astype(bool)
-    return fit_kernel(np.split(seen, np.cumsum(list(SLOTS.values()))[:-1], axis=1), [r.label for r in rows], landmarks, ridge)
+    return fit_kernel(np.array([np.frombuffer(r.bits, np.uint8) for r in rows]), [r.label for r in rows], landmarks, ridge)
 
 
 def identify_language(df: DataFrame, model: LanguageModel, text: str = "text", to: str = "lang_pred",

@@ -1,7 +1,8 @@
 """Mixing sources by temperature into budgeted block permutations.
 
-A source's weight is its share of all characters, which stand in for tokens, to the power ``alpha``: 1 keeps the natural mixture and
-0 makes all sources equal. The exponent is found by bisection as the smallest one at which the
+A source's weight is its share of all tokens to the power ``alpha``: 1 keeps the natural mixture and 0
+makes all sources equal. Tokens are words, numbers by three digits, single characters of scripts without
+spaces, and marks, so that sources of any language or of code have comparable sizes. The exponent is found by bisection as the smallest one at which the
 weights' entropy stays within its target and no source is repeated more often than allowed. The
 budget is the least at which every source is used in full once, so no document is lost.
 
@@ -9,7 +10,7 @@ A source's documents are dealt into blocks by a hash of their key. Each epoch of
 permutation of its blocks, and the last epoch ends where the budget does. Work on a source is spread
 over its blocks, however large it is.
 
-Rows without a source form a source of their own. A row's size is the length of its text, at least 1,
+Rows without a source form a source of their own. A row's size is the tokens of its text, at least 1,
 so null and empty texts are dealt like others. An empty table stays empty.
 """
 
@@ -23,10 +24,12 @@ from pyspark.sql import functions as F
 from millrace.storage import materialize
 
 BLOCKS = 1024
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+TOKEN = rf"[{_UNSPACED}]|[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|\p{{N}}{{1,3}}|[^\s\p{{L}}\p{{M}}\p{{N}}]"
 
 
 def find_exponent(sizes: DataFrame, entropy_share: float, max_epochs: float) -> float:
-    """The exponent for a table with one row for each source and its ``share`` of all characters.
+    """The exponent for a table with one row for each source and its ``share`` of all tokens.
 
     ``entropy_share`` is the target, as a share of the entropy of equal weights. Each step halves the
     range with two sums over the sources.
@@ -49,6 +52,10 @@ def find_exponent(sizes: DataFrame, entropy_share: float, max_epochs: float) ->
     return high
 
 
+def token_count(text: Column) -> Column:
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(TOKEN))
+
+
 def _block(key: str, seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(BLOCKS)).cast("int")
 
@@ -60,7 +67,7 @@ def _order(source: Column, block: Column, epoch: Column, seed: int) -> Column:
 def plan_mixture(df: DataFrame, source: str, key: str, text: str, entropy_share: float, max_epochs: float, seed: int) -> DataFrame:
     """One row for each source: ``share, weight, epochs`` and the place in the last epoch where it ends."""
     spark = df.sparkSession
-    size = F.greatest(F.length(F.coalesce(text, F.lit(""))), F.lit(1)).cast("long")
+    size = F.greatest(token_count(F.col(text)), F.lit(1)).cast("long")
     blocks = materialize(df.groupBy(F.col(source).alias("source"), _block(key, seed).alias("block")).agg(F.sum(size).alias("size")),
                          spark, "blocks")
     sizes = blocks.groupBy("source").agg(F.sum("size").alias("size"))
@@ -90,13 +97,14 @@ def mix_sources(df: DataFrame, source: str = "source", key: str = "doc_id", text
     already have one of these names are replaced.
     """
     rows = df.drop("mix_weight", "mix_epoch", "mix_order")
+    name = "mix_plan"
+    while name in rows.columns:
+        name += "_"
     plan = (materialize(plan_mixture(rows, source, key, text, entropy_share, max_epochs, seed), df.sparkSession, "mixture")
-            .select(F.struct("source", "weight", "whole", "last_place").alias("mix_plan")))
-    block = _block(key, seed)
-    whole = F.col("mix_plan.whole")
-    partial = _order(F.col("mix_plan.source"), block, whole, seed) <= F.col("mix_plan.last_place")
-    epochs = F.sequence(F.lit(0), whole - 1 + F.when(partial, 1).otherwise(0))
-    return (rows.join(plan, rows[source].eqNullSafe(F.col("mix_plan.source")))
-            .select(*(rows[name] for name in rows.columns), F.col("mix_plan.weight").alias("mix_weight"), F.col("mix_plan.source").alias("mix_source"),
-                    F.explode(epochs).alias("mix_epoch"))
-            .withColumn("mix_order", _order(F.col("mix_source"), block, F.col("mix_epoch"), seed)).drop("mix_source"))
+            .select(F.struct("source", "weight", "whole", "last_place").alias(name)))
+    own, block = F.col(name), _block(key, seed)
+    partial = _order(own["source"], block, own["whole"], seed) <= own["last_place"]
+    epochs = F.sequence(F.lit(0), own["whole"] - 1 + F.when(partial, 1).otherwise(0))
+    return (rows.join(plan, rows[source].eqNullSafe(own["source"]))
+            .select(*rows.columns, name, own["weight"].alias("mix_weight"), F.explode(epochs).alias("mix_epoch"))
+            .withColumn("mix_order", _order(own["source"], block, F.col("mix_epoch"), seed)).drop(name))

@@ -43,7 +43,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition measures of every document and whether the quality rules keep it."""
-    return repetition.judge_repetition(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    judged = repetition.judge_repetition(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    first = ["doc_id", *repetition.COUNTS, "base_failed", "kept"]
+    return judged.select(*first, *(name for name in judged.columns if name not in first))
 
 
 def store_document_tokens(spark: SparkSession, folder: str) -> DataFrame:

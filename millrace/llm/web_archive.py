@@ -7,7 +7,7 @@ their own blocks. Record ids follow from the source's id, so a repeated task or
 records, and a repeated source gives repeated derivatives.
 
 A null value, a record of another type or bytes that are no WARC record give no derivatives. An empty
-page gives an empty conversion record.
+page gives an empty conversion record, and a payload in a coding that can't be undone gives metadata alone.
 """
 
 from __future__ import annotations
@@ -72,23 +72,66 @@ def _unchunk(body: bytes) -> bytes:
     return b"".join(parts) if parts or at else body
 
 
-def payload_text(headers: Headers, body: bytes) -> str:
-    """The payload as text: transfer and content coding undone, then its character set."""
-    if (field(headers, "Transfer-Encoding") or "").lower() == "chunked":
-        body = _unchunk(body)
-    coding = (field(headers, "Content-Encoding") or "").lower()
-    if coding in ("gzip", "deflate"):
-        unpack = zlib.decompressobj(47 if coding == "gzip" else 15)
+def _inflate(body: bytes, window: int) -> bytes:
+    """All members of a compressed body, one after the other; one that is cut short gives what it has."""
+    parts = []
+    while body:
+        unpack = zlib.decompressobj(window)
         try:
-            body = unpack.decompress(body) + unpack.flush()
+            parts.append(unpack.decompress(body) + unpack.flush())
         except zlib.error:
-            pass  # the header is wrong now and then: the payload stands as it is
+            if not parts:
+                raise
+            break  # padding after the last member
+        body = unpack.unused_data
+    return b"".join(parts)
+
+
+def _is_text(body: bytes) -> bool:
+    try:
+        return "\0" not in body.decode()
+    except UnicodeDecodeError:
+        return False
+
+
+def decode_payload(headers: Headers, body: bytes) -> bytes | None:
+    """The payload without its transfer and content codings, or None if one of them is unknown or broken."""
+    if (field(headers, "Transfer-Encoding") or "").lower() == "chunked":
+        body = _unchunk(body)
+    for coding in reversed((field(headers, "Content-Encoding") or "").lower().split(",")):
+        coding = coding.strip()
+        if coding in ("", "identity") or not body:
+            continue
+        if coding in ("gzip", "x-gzip"):
+            windows = [31]
+            if not body.startswith(b"\x1f\x8b") and _is_text(body):
+                continue  # the header is wrong now and then: the payload stands as it is
+        elif coding == "deflate":
+            windows = [15, -15]  # with and without the header that the name stands for
+        else:
+            return None
+        for window in windows:
+            try:
+                body = _inflate(body, window)
+                break
+            except zlib.error:
+                continue
+        else:
+            return None
+    return body
+
+
+def payload_text(headers: Headers, body: bytes) -> str | None:
+    """The payload as text in its declared character set, or None if it can't be decoded."""
+    plain = decode_payload(headers, body)
+    if plain is None:
+        return None
     declared = re.search(r"charset=[\"']?([\w.:-]+)", field(headers, "Content-Type") or "", re.I)
-    declared = declared or re.search(r"<meta[^>]{0,200}charset=[\"']?([\w.:-]+)", body[:4096].decode("latin-1"), re.I)
+    declared = declared or re.search(r"<meta[^>]{0,200}charset=[\"']?([\w.:-]+)", plain[:4096].decode("latin-1"), re.I)
     try:
-        return body.decode(declared[1] if declared else "utf-8", "replace")
+        return plain.decode(declared[1] if declared else "utf-8", "replace")
     except LookupError:
-        return body.decode("utf-8", "replace")
+        return plain.decode("utf-8", "replace")
 
 
 def derive_records(record: bytes) -> list[dict]:
@@ -114,10 +157,11 @@ def derive_records(record: bytes) -> list[dict]:
     blocks = {}
     if kind.startswith("text/") or kind == "application/xhtml+xml":
         text = payload_text(http, body)
-        if "html" in kind:
-            text = "\n".join(part.text for part in page_blocks(text))
-        blocks["conversion"] = ("text/plain; charset=utf-8", text.encode())
-        notes.append(("conversion-record", f"<{ids['conversion']}>"))
+        if text is not None:
+            if "html" in kind:
+                text = "\n".join(part.text for part in page_blocks(text))
+            blocks["conversion"] = ("text/plain; charset=utf-8", text.encode())
+            notes.append(("conversion-record", f"<{ids['conversion']}>"))
     blocks["metadata"] = ("application/warc-fields", "".join(f"{name}: {value}\r\n" for name, value in notes).encode())
     return [{"record_type": name, "record_id": ids[name], "refers_to": source_id, "target_uri": uri, "warc_date": date,
              "http_status": int(code[1]) if code else None, "content_type": content_type, "source_digest": payload_digest,

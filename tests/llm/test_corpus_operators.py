@@ -138,6 +138,16 @@ def test_mixture_flattens_sources_and_keeps_every_document(spark):
     assert len(mixing.mix_sources(df.limit(0)).collect()) == 0
 
 
+def test_mixture_weighs_tokens_and_keeps_clashing_columns(spark):
+    texts = {"Two words, 12345!": 6, "漢字かな": 4, "naïve": 1, "": 0, None: 0, "a_b = c[0];": 9}
+    df = spark.createDataFrame([(i, text, "s", "own", 1) for i, text in enumerate(texts)],
+                               "doc_id long, text string, source string, mix_plan string, mix_source int")
+    assert [row[0] for row in df.select(mixing.token_count(F.col("text"))).collect()] == list(texts.values())
+    mixed = mixing.mix_sources(df)
+    assert mixed.columns == [*df.columns, "mix_weight", "mix_epoch", "mix_order"]
+    assert {(row.mix_plan, row.mix_source) for row in mixed.collect()} == {("own", 1)}
+
+
 def test_pipeline_writes_the_mixture_in_its_order(spark, documents):
     want = mixing.mix_sources(documents).orderBy("mix_order", "doc_id").select("doc_id").collect()
     assert corpus_pipeline.mix_by_source(spark, documents, "").select("doc_id").collect() == want

@@ -1,10 +1,13 @@
 """Operators that judge or transform one text at a time, against plain versions and known texts."""
 
+import gzip
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -145,8 +148,46 @@ def test_article_inside_wrappers_named_after_furniture():
     assert main_text.main_texts(pages) == [main] * len(pages)
 
 
+LONG = "These words belong to a text that somebody wrote to be read from its first line to the last one."
+
+
+@pytest.mark.parametrize("page, main", [
+    ('<article><p>A</p><svg class="i"/><p>B</p></article>', "A\n\nB"),
+    ("<article><p>A</p><button/><p>B</p><button>Buy<div>now</div></button></article>", "A\n\nB"),
+    ("<article><p>A</p><video src=x><p>B</p></article>", "A\n\nB"),
+    ("<article><p>A</p><script src=x /><p>B</p><script>if (a < b) '<p>C</p>'</script></article>", "A\n\nB"),
+    (f"<article><div class='entry-header'><h1>Title</h1></div><p>{LONG}</p></article>", f"Title\n\n{LONG}"),
+    (f"<article><p>{LONG}</p><p class='comment-on-law'>{LONG}</p></article>", f"{LONG}\n\n{LONG}"),
+    (f"<body><div id='social-policy'><h1>Policy</h1><p>{LONG}</p></div>", f"Policy\n\n{LONG}"),
+    (f"<div class=x>Get more news today</div><article><p>{LONG}</p></article><div>All rights are ours</div>", LONG),
+    (f"<article><p>{LONG}</p></article><div class='comment-list'><p>{LONG}</p></div>", LONG)])
+def test_pages_of_many_layouts(page, main):
+    assert main_text.main_texts([page]) == [main]
+
+
+def test_words_and_links_decide():
+    """The same page without any named element: only the number of words and links tell its parts apart."""
+    menu = "".join(f"<div><a href=/{i}>Part {i}</a></div>" for i in range(4))
+    assert main_text.main_texts([f"{menu}<div>{LONG}</div><div>{LONG}</div>{menu}"]) == [f"{LONG}\n\n{LONG}"]
+    linked = f"<div><a href=/>{LONG}</a></div>"
+    assert main_text.main_texts([f"{menu}{linked}{linked}{menu}"]) == [""]
+    # inside furniture, only a long block among long ones counts
+    assert main_text.main_texts([f"<div class=widget><p>{LONG}</p></div>"]) == [""]
+    assert LONG * 9 in main_text.main_texts([f"<div class=widget><p>{LONG * 9}</p><p>{LONG * 9}</p></div>"])[0]
+
+
+def test_tree_beats_the_furniture_flag_on_pages_left_out():
+    """Trained on half of the labelled pages, the tree is right more often on the other half than names alone."""
+    rows, labels = main_text.labelled_pages()
+    pages = np.cumsum((rows[:, 2] == 0) & (rows[:, 3] == 0))  # the first block of a page has none before it
+    train = pages % 2 == 0
+    tree = main_text.grow_tree(rows[train], labels[train])
+    right = ((tree.predict(rows[~train]) > 0.5) == labels[~train]).mean()
+    names = ((rows[~train][:, main_text.FEATURES.index("in_furniture")] == 0) == labels[~train]).mean()
+    assert right > 0.85 and right > names
+
+
 def test_archive_derivatives_refer_to_their_source(spark, tmp_path):
-    import gzip
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\nX-Own: a\r\n\r\n<p>caf\xe9</p><p>two"
     source = web_archive.build_record("response", "urn:uuid:1", [("WARC-Target-URI", "http://a.example/"), ("WARC-Date", "2026-01-01T00:00:00Z")],
                                       "application/http; msgtype=response", http)
@@ -166,3 +207,12 @@ def test_archive_derivatives_refer_to_their_source(spark, tmp_path):
     names = web_archive.write_archive(found, str(tmp_path / "out"))
     written = b"".join(gzip.decompress((tmp_path / "out" / name).read_bytes()) for name in names)
     assert sorted(written.split(b"WARC/1.1")) == sorted(b"".join(bytes(row.record) for row in records).split(b"WARC/1.1"))
+
+
+@pytest.mark.parametrize("coding, pack, text", [
+    ("gzip", gzip.compress, "café"), ("x-gzip", lambda body: gzip.compress(body[:3]) + gzip.compress(body[3:]), "café"),
+    ("deflate", zlib.compress, "café"), ("deflate", lambda body: zlib.compress(body)[2:-4], "café"),
+    ("gzip", lambda body: body, "café"), ("identity", lambda body: body, "café"), ("deflate, gzip", lambda body: gzip.compress(zlib.compress(body)), "café"),
+    ("br", lambda body: b"\x8b\x01\x80" + body, None), ("gzip", lambda body: b"\xff\x00" + body, None), ("gzip", lambda body: b"", "")])
+def test_payload_codings(coding, pack, text):
+    assert web_archive.payload_text([("Content-Encoding", coding), ("Content-Type", "text/plain")], pack("café".encode())) == text
