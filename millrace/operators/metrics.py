@@ -114,7 +114,11 @@ def roc_curve(scored: DataFrame, score: str = "score", label: str = "label") ->
     """``point, threshold, fpr, tpr``: (0, 0), one point per distinct score, then (1, 1)."""
     if _scored_rows(scored, score, label).isEmpty():
         return _end_points(scored)
-    counts = score_counts(scored, score, label)
+    return roc_of_counts(score_counts(scored, score, label))
+
+
+def roc_of_counts(counts: DataFrame) -> DataFrame:
+    """:func:`roc_curve` from the rows of :func:`score_counts`, of which there is at least one."""
     inner = counts.select("point", "threshold", "D", _rate(F.col("fp"), F.col("N")).alias("fpr"),
                           _rate(F.col("tp"), F.col("P")).alias("tpr"))
     return _with_end_points(inner, F.col("D"))
@@ -122,7 +126,11 @@ def roc_curve(scored: DataFrame, score: str = "score", label: str = "label") ->
 
 def area_under_roc(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """``positives, negatives, auc``: trapezoid area of the exact ROC curve (ties count half)."""
-    counts = score_counts(scored, score, label)
+    return area_of_counts(score_counts(scored, score, label))
+
+
+def area_of_counts(counts: DataFrame) -> DataFrame:
+    """:func:`area_under_roc` from the rows of :func:`score_counts`."""
     # Each distinct score moves fpr by neg/N and tpr from (tp - pos)/P to tp/P.
     piece = F.col("neg").cast("double") * (F.col("tp") - F.col("pos") / 2.0)
     return counts.agg(F.first("P").alias("positives"), F.first("N").alias("negatives"),
@@ -136,8 +144,12 @@ def area_under_roc(scored: DataFrame, score: str = "score", label: str = "label"
 
 def fmeasure_by_threshold(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """``threshold, precision, recall, f1`` for 'score >= threshold' at every distinct score."""
-    c = score_counts(scored, score, label)
-    return c.select(
+    return fmeasure_of_counts(score_counts(scored, score, label))
+
+
+def fmeasure_of_counts(counts: DataFrame) -> DataFrame:
+    """:func:`fmeasure_by_threshold` from the rows of :func:`score_counts`."""
+    return counts.select(
         "threshold",
         (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
         _rate(F.col("tp"), F.col("P")).alias("recall"),

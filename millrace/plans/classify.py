@@ -69,9 +69,9 @@ def logistic_regression_job(spark: SparkSession, folder: str, work: str | None =
     training rows, ``roc``, ``auc``, ``f1_by_threshold`` and ``best_threshold``."""
     run = point_logistic(spark, folder)
     work = work or new_work_folder(spark, "point-classifier")
-    scored = materialize(run.scored_train, spark, "scores")
+    counts = materialize(M.score_counts(run.scored_train, "score", "label"), spark, "score-counts")
     write_reports(work, coefficients=run.coefficients, history=run.history, invalid_lines=run.invalid_lines,
-                  roc=M.roc_curve(scored), auc=M.area_under_roc(scored), f1_by_threshold=M.fmeasure_by_threshold(scored))
+                  roc=M.roc_of_counts(counts), auc=M.area_of_counts(counts), f1_by_threshold=M.fmeasure_of_counts(counts))
     write_reports(work, best_threshold=M.best_threshold(spark.read.parquet(f"{work}/f1_by_threshold")))
     return run.predictions
 

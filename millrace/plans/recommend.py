@@ -145,7 +145,9 @@ def recommendation_backtest_job(spark: SparkSession, folder: str, work: str | No
     count = F.count(F.lit(1)).over(user)
     ratings = materialize(ratings.withColumn("later", place > count - F.floor(count / TEST_SHARE)), spark, "ratings")
     earlier = ratings.where(~F.col("later"))
-    model = R.fit_als(earlier, rank=RANK, max_iter=MAX_ITER, reg_param=REG_PARAM)
+    train = fit_ready(earlier)
+    model = R.fit_als(train, rank=RANK, max_iter=MAX_ITER, reg_param=REG_PARAM)
+    train.unpersist()
     write_reports(work or new_work_folder(spark, "recommendation-backtest"), factors=R.factor_table(model))
 
     liked = F.col("later") & (F.col("rating") >= LIKE_AT_LEAST)

@@ -100,9 +100,13 @@ def fit_ready(df: DataFrame, rows_per_task: int = 250_000) -> DataFrame:
     The input is computed once. Small neighbouring partitions are then joined, without a shuffle, up
     to about ``rows_per_task`` rows, because each pass costs at least its number of tasks. This only
     sets the size of tasks; learners take their own parameters. Callers release the table after use.
+    An empty table is an error, as nothing can be learnt from it.
     """
     source = df.persist()
     rows = source.count()
+    if not rows:
+        source.unpersist()
+        raise ValueError("no usable rows to learn from")
     table = source.coalesce(max(1, -(-rows // rows_per_task))).persist()
     table.count()
     source.unpersist()

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
@@ -140,3 +141,28 @@ def test_added_comparisons(spark, sf001):
     assert cmp["baseline_rmse"] >= 0
     auc = PTX.text_classifier_auc(spark, sf001).first()
     assert auc["auc"] > 0.5 and auc["positives"] > 0 and auc["negatives"] > 0
+
+
+def test_kmeans_centres_belong_to_the_assignment(spark, sf0001):
+    centres = np.zeros((10, 64))
+    for row in PK.kmeans_centers(spark, sf0001).collect():
+        centres[row.cluster, row.dim] = row.value
+    pixels = {row.image_id: row.pixels for row in PK.digit_points(spark, sf0001).collect()}
+    assigned = {row.image_id: row.cluster for row in PK.kmeans_assign(spark, sf0001).collect()}
+    assert assigned.keys() == pixels.keys()
+    for image, own in assigned.items():
+        distances = ((centres - np.array(pixels[image])) ** 2).sum(axis=1)
+        assert distances[own] <= distances.min() + 1e-6
+
+
+def test_more_clusters_cost_less(spark, sf0001):
+    rows = PK.kmeans_k_sweep(spark, sf0001).orderBy("k").collect()
+    assert [row.k for row in rows] == list(range(2, 9)) and rows[-1].cost < rows[0].cost
+    assert all(-1 <= row.silhouette <= 1 for row in rows)
+
+
+def test_nothing_to_learn_from_is_a_clear_error(spark, tmp_path):
+    spark.createDataFrame([("no point",), ("",)], "line string").write.parquet(str(tmp_path / "point_lines.parquet"))
+    for job in (PK.kmeans_job, PC.logreg_binary):
+        with pytest.raises(ValueError, match="no usable rows"):
+            job(spark, str(tmp_path))

@@ -162,3 +162,16 @@ def test_upsert_is_order_free_and_idempotent(spark, sf001):
     twice = upsert_latest(once, ratings, keys, order, [])
     as_set = lambda df: sorted(map(tuple, df.select("user_id", "movie_id", "rating", "rated_at").collect()))
     assert as_set(once) == as_set(ab) == as_set(ba) == as_set(twice)
+
+
+def test_late_messages_per_hour(spark, sf0001):
+    key = ["topic", "kafka_partition", "kafka_offset"]
+    received = {tuple(row[k] for k in key): row.received_at for row in read_table(spark, sf0001, "feed_receipts").collect()}
+    want = {}
+    for row in read_table(spark, sf0001, "feed_messages").dropDuplicates(key).collect():
+        arrived = received.get(tuple(row[k] for k in key))
+        own = want.setdefault(row.created_at.replace(minute=0, second=0, microsecond=0), [0, 0])
+        own[0] += 1
+        own[1] += arrived is not None and (arrived - row.created_at).total_seconds() > 60
+    found = {row.hour: [row.messages, row.late_messages] for row in streams.stream_late_messages(spark, sf0001).collect()}
+    assert found == want
