@@ -4,7 +4,8 @@ Texts are encoded with a tokenizer file of the ``tokenizers`` library and writte
 shard is a pair of files: ``.ids`` holds nothing but the ids of its texts one after the other
 (little-endian, 16 bits where the vocabulary allows), ``.idx`` maps a key to its place in constant
 time. The index stores no keys: a minimal perfect hash numbers them without gaps, and for each number
-there are a fingerprint, which tells strange keys, and the first id and count of the key's ids.
+there are a fingerprint, which tells strange keys, and the key's texts, whose offsets the index holds. A
+lookup reads the ids asked for and little else.
 
 Files get a fresh name for every attempt, and only names that a finished task returned enter the
 ``shards`` table of the store, so repeated or lost tasks leave nothing that a reader would see.
@@ -34,6 +35,8 @@ from millrace.llm.files import open_folder
 NO_KEY = -(1 << 63)
 #: New pieces that are given to the tokenizers library as one text.
 JOINED_PIECES = 500
+#: Ids that are read at once, and those read for nothing between two texts that were asked for.
+READ_IDS, GAP_IDS = 4_000_000, 10_000
 _STEP = 0x9E3779B97F4A7C15
 
 
@@ -88,7 +91,6 @@ class ShardIndex:
     def __init__(self, parts: dict[str, np.ndarray]):
         self.parts = parts
         self.hash = PerfectHash(parts["sizes"], parts["bits"])
-        self.ends = np.cumsum(parts["counts"], dtype=np.int64)
 
     @classmethod
     def build(cls, keys: np.ndarray, counts: np.ndarray) -> ShardIndex:
@@ -99,7 +101,7 @@ class ShardIndex:
         marks, firsts, lengths = np.zeros(len(distinct), np.uint32), np.zeros(len(distinct), np.int64), np.zeros(len(distinct), np.int32)
         marks[place], firsts[place], lengths[place] = fingerprint(distinct), first, rows
         return cls({"sizes": numbering.sizes, "bits": numbering.bits, "marks": marks, "first": firsts, "rows": lengths,
-                    "counts": counts.astype(np.int32)})
+                    "offsets": np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])})
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``(which, text)``: for every text of every known key, the key's position and the text's number."""
@@ -112,6 +114,24 @@ class ShardIndex:
         return which, np.repeat(first - np.cumsum(rows) + rows, rows) + np.arange(len(which))
 
 
+def read_slices(file: pa.NativeFile, starts: np.ndarray, ends: np.ndarray, kind: str) -> list[np.ndarray]:
+    """The ids from each start to its end, from as few reads as keep near what is asked for."""
+    order, size = np.argsort(starts, kind="stable").tolist(), np.dtype(kind).itemsize
+    first, last = starts.tolist(), ends.tolist()
+    found: list[np.ndarray] = [np.zeros(0, kind)] * len(order)
+    at = 0
+    while at < len(order):
+        low, high, stop = first[order[at]], last[order[at]], at + 1
+        while stop < len(order) and first[order[stop]] - high <= GAP_IDS and last[order[stop]] - low <= READ_IDS:
+            high = max(high, last[order[stop]])
+            stop += 1
+        block = np.frombuffer(file.read_at((high - low) * size, low * size), kind)
+        for k in order[at:stop]:
+            found[k] = block[first[k] - low:last[k] - low]
+        at = stop
+    return found
+
+
 class LibraryEncoder(PieceEncoder):
     """Encodes new pieces with the ``tokenizers`` library; special tokens in a text are plain text."""
 
@@ -224,7 +244,7 @@ def read_tokens(keys: DataFrame, folder: str, key: str = "doc_id", payload: bool
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = open_folder(folder)
-        current, index, ids = -1, None, np.zeros(0, "<u2")
+        current, index = -1, None
         for batch in batches:
             wanted, places = batch.column("key").to_numpy(), batch.column("shard").to_numpy()
             for number in np.unique(places[places >= 0]).tolist():
@@ -232,15 +252,14 @@ def read_tokens(keys: DataFrame, folder: str, key: str = "doc_id", payload: bool
                 if number != current:
                     with files.open_input_file(f"{root}/{shard['name']}.idx") as file:
                         index = ShardIndex(dict(np.load(io.BytesIO(file.read()))))
-                    with files.open_input_file(f"{root}/{shard['name']}.ids") as file:
-                        ids = np.frombuffer(file.read(), shard["kind"])
                     current = number
                 asked = wanted[places == number]
                 which, text = index.find(asked)
-                ends, counts = index.ends[text], index.parts["counts"][text]
-                own = [ids[end - count:end].astype("<u4") for end, count in zip(ends.tolist(), counts.tolist())]
-                columns = {"key": pa.array(asked[which]), "start": pa.array(ends - counts + shard["start"]),
-                           "n_tokens": pa.array(counts.astype(np.int64)), "ids_crc32": pa.array([zlib.crc32(x) for x in own], pa.int64())}
+                starts, ends = index.parts["offsets"][text], index.parts["offsets"][text + 1]
+                with files.open_input_file(f"{root}/{shard['name']}.ids") as file:
+                    own = [ids.astype("<u4") for ids in read_slices(file, starts, ends, shard["kind"])]
+                columns = {"key": pa.array(asked[which]), "start": pa.array(starts + shard["start"]),
+                           "n_tokens": pa.array(ends - starts), "ids_crc32": pa.array([zlib.crc32(x) for x in own], pa.int64())}
                 if payload:
                     columns["token_ids"] = pa.array([x.astype(np.int32) for x in own], pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
@@ -248,5 +267,5 @@ def read_tokens(keys: DataFrame, folder: str, key: str = "doc_id", payload: bool
     schema = "key long, start long, n_tokens long, ids_crc32 long" + ", token_ids array<int>" * payload
     place: Column = F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY))
     found = (keys.select(place.alias("key")).distinct().mapInArrow(locate, "key long, shard int")
-             .repartition("shard").sortWithinPartitions("shard").mapInArrow(read, schema))
+             .repartition(max(1, len(shards)), "shard").sortWithinPartitions("shard", "key").mapInArrow(read, schema))
     return found.withColumn("key", F.nullif("key", F.lit(NO_KEY))).withColumnRenamed("key", key)

@@ -138,6 +138,21 @@ def test_mixture_flattens_sources_and_keeps_every_document(spark):
     assert len(mixing.mix_sources(df.limit(0)).collect()) == 0
 
 
+def test_lookups_read_only_what_they_need():
+    class File:
+        data, read = np.arange(1_000_000, dtype="<u2").tobytes(), 0
+
+        def read_at(self, size, offset):
+            self.read += size
+            return self.data[offset:offset + size]
+
+    starts, ends = np.array([900_000, 10, 500, 10]), np.array([900_007, 20, 500, 30])
+    file = File()
+    found = token_store.read_slices(file, starts, ends, "<u2")
+    assert [own.tolist() for own in found] == [(np.arange(a, b) % 65536).tolist() for a, b in zip(starts, ends)]
+    assert file.read < 2_000
+
+
 def test_mixture_weighs_tokens_and_keeps_clashing_columns(spark):
     texts = {"Two words, 12345!": 6, "漢字かな": 4, "naïve": 1, "": 0, None: 0, "a_b = c[0];": 9}
     df = spark.createDataFrame([(i, text, "s", "own", 1) for i, text in enumerate(texts)],
