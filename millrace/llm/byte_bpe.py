@@ -40,6 +40,9 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class PieceEncoder:
     """Encodes texts piece by piece and keeps the ids of pieces it has seen."""
 
+    #: Pieces kept; beyond that the older half goes.
+    kept = CACHED_PIECES
+
     def __init__(self) -> None:
         self.seen: dict[str, bytes] = {}
 
@@ -53,8 +56,8 @@ class PieceEncoder:
         cuts = starts.tolist()
         pieces = [joined[i:j] for i, j in zip(cuts, cuts[1:])]
         seen = self.seen
-        if len(seen) > CACHED_PIECES:
-            for piece in list(islice(seen, CACHED_PIECES // 2)):
+        if len(seen) > self.kept:
+            for piece in list(islice(seen, self.kept // 2)):
                 del seen[piece]
         if new := list(set(pieces).difference(seen)):
             seen.update(zip(new, self.merge(new)))

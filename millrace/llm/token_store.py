@@ -135,6 +135,8 @@ def read_slices(file: pa.NativeFile, starts: np.ndarray, ends: np.ndarray, kind:
 class LibraryEncoder(PieceEncoder):
     """Encodes new pieces with the ``tokenizers`` library; special tokens in a text are plain text."""
 
+    kept = 1_000_000  # about 200 MB; a piece that is met again costs far less than a new one
+
     def __init__(self, description: str):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
