@@ -230,3 +230,39 @@ def test_word_probabilities_add_up_to_one(documents):
     words = sorted([bytes([a]) for a in range(256) if bytes([a]).strip() and a != 10] + [b"\n"])
     costs = model.costs(words, np.zeros(len(words), int), np.ones(len(words)))
     assert 0 < (10 ** costs).sum() <= 1
+
+
+def test_pair_probabilities_add_up_to_one():
+    # made-up counts: after each frequent word, the frequent words and all others share one unit of probability
+    rng = np.random.default_rng(5)
+    words = 30
+    table = rng.integers(0, 4, (words, words)) * (rng.random((words, words)) < 0.4)
+    counts = table.sum(axis=1) + rng.integers(1, 5, words)
+    alone = rng.random(words)
+    alone *= 0.7 / alone.sum()  # the other words have 0.3
+    frequent = context_mixing.FrequentWords(np.arange(words), counts, np.log10(alone), np.zeros(words))
+    pairs = np.flatnonzero(table.ravel())
+    model = context_mixing.FrequentPairs.fit(pairs, table.ravel()[pairs], frequent)
+    assert (model.share > 0).any()
+    for before in range(words):
+        following = np.append(np.arange(words), -1)
+        own = context_mixing.WordSequence(following, following, np.full(words + 1, before), np.zeros(1, int))
+        found = 10 ** model.costs(own, frequent)
+        assert found[:-1].sum() + 0.3 * found[-1] == pytest.approx(1)
+
+
+def test_scores_do_not_depend_on_which_words_are_frequent_for_single_word_counts(spark, monkeypatch):
+    # made-up texts; with few frequent words most are looked up by the join
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.choices([f"w{n}" for n in range(200)], k=rng.randint(0, 50))) or None, i) for i in range(80)] + [(None, "w1 new", 1), (3, "w2", 2)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, word_key long")
+    found = []
+    for most in (1_000_000, 50):
+        monkeypatch.setattr(context_mixing, "FREQUENT_WORDS", most)
+        found.append({row.doc_id: row for row in context_mixing.score_texts(df, F.col("doc_id") % 4 > 0).collect()})
+    assert len(found[0]) == len(found[1]) == 81
+    for key, row in found[0].items():
+        other = found[1][key]
+        assert row[:4] == other[:4] and row.n_bytes == other.n_bytes and row.base_score == pytest.approx(other.base_score)
+        assert other.score < 0
+    assert context_mixing.score_texts(df.limit(0), F.lit(True)).count() == 0
