@@ -199,3 +199,25 @@ def boosted_trees_run(spark: SparkSession, folder: str) -> TreeRun:
 
 def boosted_trees_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     return boosted_trees_run(spark, folder).report(spark, work)
+
+
+# ---------------------------------------------------------------- all classifiers on sonar profiles
+
+def classifier_comparison_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Held-out error, F1 and area under ROC of four kinds of classifier, all on the same split; report ``invalid_lines``."""
+    checkpoint_root(spark)  # boosting cuts its lineage into the shared checkpoint folder
+    rows = fit_ready(sonar_rows(spark, folder))
+    train, test = keyed_split(rows, F.col("line"), 0.7, "42")
+    models = {"logistic_regression": C.fit_logistic(train, "features_vec", "label", **LOGREG_POINTS)}
+    for name, learner in (("decision_tree", C.decision_tree()), ("random_forest", C.random_forest()), ("boosted_trees", C.boosted_trees())):
+        models[name] = learner.setLabelCol("label").setFeaturesCol("features_vec").fit(train)
+    figures = []
+    for name, model in models.items():
+        scored = model.transform(test).select("label", F.col("prediction").cast("bigint").alias("prediction"), C.positive_probability().alias("score"))
+        scored = materialize(scored, spark, "compared-classifier")
+        errors = M.accuracy_error(scored).first()
+        figures.append((name, errors["rows"], errors["test_error"], M.weighted_f1(scored).first()["weighted_f1"], M.area_under_roc(scored).first()["auc"]))
+    rows.unpersist()
+    write_reports(work or new_work_folder(spark, "compared-classifiers"),
+                  invalid_lines=invalid_lines(sonar_parsed(read_table(spark, folder, "sonar_lines"))))
+    return spark.createDataFrame(figures, "model string, test_rows bigint, test_error double, weighted_f1 double, area_under_roc double")
