@@ -14,6 +14,7 @@ from millrace.plans import classify as PC
 from millrace.plans import cluster as PK
 from millrace.plans import recommend as PR
 from millrace.plans import tuning as PT
+from millrace.storage import fit_ready
 
 
 def test_point_logistic_laws(spark, sf001):
@@ -166,3 +167,10 @@ def test_nothing_to_learn_from_is_a_clear_error(spark, tmp_path):
     for job in (PK.kmeans_job, PC.logreg_binary):
         with pytest.raises(ValueError, match="no usable rows"):
             job(spark, str(tmp_path))
+
+
+def test_training_rows_in_one_partition_are_dealt_to_several_tasks(spark):
+    table = fit_ready(spark.range(250, numPartitions=1), rows_per_task=100)
+    sizes = [row["count"] for row in table.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 250 and max(sizes) <= 100
+    table.unpersist()
