@@ -1,6 +1,6 @@
 """Stream jobs over a captured copy of the message topic (``feed_messages``).
 
-The captured topic is dealt into a few files in offset order, each of which is one small batch of
+The captured topic is dealt into files of bounded size in offset order, a few of which are one batch of
 the stream, and drained (``availableNow``). Results land in ``work``, a fresh folder below the
 session's checkpoint folder unless the caller names one; with the same folder a later run goes on
 where the last one stopped.
@@ -10,35 +10,44 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace.operators.classify import saved_model
 from millrace.plans.text import fit_sentence_classifier, labelled_sentences
 from millrace.storage import new_work_folder, read_table
 from millrace.streaming import jobs as J
-from millrace.streaming.source import RECEIPT_SCHEMA, captured_messages
+from millrace.streaming.source import MESSAGE_SCHEMA, RECEIPT_SCHEMA, captured_messages
 
 
 BATCHES = 4
+#: About the most rows that one task writes to a file of the topic.
+FILE_ROWS = 500_000
 
 
-def deal_topic(spark: SparkSession, folder: str, work: str) -> str:
-    """Add the captured topic to the folder ``topic`` of ``work``, one file for each small batch."""
-    topic = f"{work}/topic"
-    read_table(spark, folder, "feed_messages").repartitionByRange(BATCHES, "kafka_offset").write.mode("append").parquet(topic)
-    return topic
+def deal(captured: DataFrame, topic: str, schema: StructType = MESSAGE_SCHEMA, file_rows: int = FILE_ROWS) -> DataFrame:
+    """Add captured rows to the folder ``topic`` and subscribe to it.
+
+    The rows make ``BATCHES`` batches. A batch is one file, or several if it has more than ``file_rows`` rows.
+    """
+    files = max(1, -(-captured.count() // (BATCHES * file_rows)))
+    captured.repartitionByRange(BATCHES * files, "kafka_offset").write.mode("append").parquet(topic)
+    return captured_messages(captured.sparkSession, topic, files_per_batch=files, schema=schema)
+
+
+def topic_stream(spark: SparkSession, folder: str, work: str) -> DataFrame:
+    """The captured topic of ``folder`` as a stream, by way of the folder ``topic`` of ``work``."""
+    return deal(read_table(spark, folder, "feed_messages"), f"{work}/topic")
 
 
 def land(spark: SparkSession, folder: str, work: str | None = None) -> J.Landed:
     """Drain the topic of ``folder``; a folder that was drained into ``work`` before adds nothing twice."""
     work = work or new_work_folder(spark, "messages")
-    return J.land_messages(captured_messages(spark, deal_topic(spark, folder, work)), f"{work}/table", f"{work}/checkpoint")
+    return J.land_messages(topic_stream(spark, folder, work), f"{work}/table", f"{work}/checkpoint")
 
 
 def _land_receipts(spark: SparkSession, folder: str, work: str) -> DataFrame:
-    topic = f"{work}/receipt-log"
-    read_table(spark, folder, "feed_receipts").repartitionByRange(BATCHES, "kafka_offset").write.mode("append").parquet(topic)
-    stream = captured_messages(spark, topic, schema=RECEIPT_SCHEMA).withColumn("created_at", F.col("received_at"))
-    return J.land_messages(stream, f"{work}/receipts", f"{work}/receipts-checkpoint").messages
+    stream = deal(read_table(spark, folder, "feed_receipts"), f"{work}/receipt-log", RECEIPT_SCHEMA)
+    return J.land_messages(stream.withColumn("created_at", F.col("received_at")), f"{work}/receipts", f"{work}/receipts-checkpoint").messages
 
 
 def stream_late_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +99,7 @@ def stream_classify_messages_job(spark: SparkSession, folder: str, work: str | N
     """
     work = work or new_work_folder(spark, "message-labels")
     model = saved_model(spark, f"{work}/models", lambda: fit_sentence_classifier(labelled_sentences(spark, folder)))
-    return J.score_messages(captured_messages(spark, deal_topic(spark, folder, work)), model, f"{work}/labels", f"{work}/labels-checkpoint")
+    return J.score_messages(topic_stream(spark, folder, work), model, f"{work}/labels", f"{work}/labels-checkpoint")
 
 
 def stream_running_word_totals(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:

@@ -175,3 +175,14 @@ def test_late_messages_per_hour(spark, sf0001):
         own[1] += arrived is not None and (arrived - row.created_at).total_seconds() > 60
     found = {row.hour: [row.messages, row.late_messages] for row in streams.stream_late_messages(spark, sf0001).collect()}
     assert found == want
+
+
+def test_long_topic_is_dealt_into_files_of_bounded_size(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.mkdir(f"{work}/captured")
+    _write_messages(f"{work}/captured", "all.parquet", [("t", 0, i, "k", f"word {i}", T0) for i in range(400)])
+    stream = streams.deal(spark.read.parquet(f"{work}/captured"), f"{work}/topic", file_rows=25)
+    sizes = [row["count"] for row in spark.read.parquet(f"{work}/topic").groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 400 and max(sizes) <= 50
+    landed = J.land_messages(stream, f"{work}/table", f"{work}/checkpoint").messages
+    assert landed.count() == 400 and J.batch_ids(landed).count() == streams.BATCHES
