@@ -12,15 +12,15 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import (LogisticRegression, LogisticRegressionModel,
-                                       RandomForestClassificationModel, RandomForestClassifier)
+                                       RandomForestClassificationModel)
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.keys import fold_of
+from millrace.operators.forests import Trees, bin_limits, binned_rows, grow_forests, read_blocks
 from millrace.storage import fit_ready, new_work_folder
 
 
@@ -95,7 +95,7 @@ def forest_grid(grid: dict[str, list]) -> list[ForestCandidate]:
             for values in itertools.product(*[grid[n] for n in names])]
 
 
-UNLIMITED_DEPTH = 30  # MLlib's deepest allowed tree stands in for "no depth limit"
+UNLIMITED_DEPTH = 30  # stands in for "no depth limit"
 
 
 def _depth(candidate: ForestCandidate) -> int:
@@ -144,6 +144,13 @@ class ForestNodes:
         return cls(roots, np.where(inner, table["featureIndex"].to_numpy(), -1), table["threshold"].fillna(0.0).to_numpy(),
                    low, high, totals / totals[root], stats / totals[:, None])
 
+    @classmethod
+    def grown(cls, trees: Trees, roots: range) -> ForestNodes:
+        """The forest of the trees with these roots; it takes the bins of features in place of their values."""
+        totals = trees.classes.sum(axis=1)
+        return cls(np.array(roots), trees.feature, trees.split, trees.low, trees.high,
+                   totals / np.maximum(totals[trees.tree], 1), trees.classes / np.maximum(totals, 1)[:, None])
+
     def predict(self, rows: np.ndarray, depth: int, min_share: float, trees: list[int]) -> dict[int, np.ndarray]:
         """Class of each row by the first ``n`` trees, for each ``n`` in ``trees``.
 
@@ -166,62 +173,55 @@ class ForestNodes:
         return found
 
 
-def with_class_metadata(df: DataFrame, label: str, num_classes: int) -> DataFrame:
-    """Declare the label as nominal with ``num_classes`` values 0..k-1, so tree learners do not
-    scan the data again to count classes."""
-    meta = {"ml_attr": {"type": "nominal", "name": label,
-                        "vals": [str(float(i)) for i in range(num_classes)]}}
-    return df.withColumn(label, F.col(label).cast("double").alias(label, metadata=meta))
-
-
 def forest_grid_search(data: DataFrame, key: str, features: str, label: str,
                        candidates: list[ForestCandidate], num_folds: int = 3,
                        parallelism: int = 8, seed: str = "folds:42") -> DataFrame:
     """``candidate, params, mean_train_score, mean_validation_score`` (accuracy) per candidate.
 
-    Candidates that differ only in depth, split share or number of trees come from the same fit: a
-    forest's first trees are a smaller forest, and a tree cut at an ancestor is the tree that stops
-    growing there. So one forest is fitted for each combination of the other parameters and fold,
-    and one pass over the rows scores all candidates that it covers.
+    Candidates that differ only in depth, split share or number of trees come from the same forest: its
+    first trees are a smaller forest, and a tree cut at an ancestor is the tree that stops growing
+    there. So one forest is grown for each combination of the other parameters and fold, those of all
+    folds together, and one pass over the rows scores all candidates that they cover.
     """
     spark = data.sparkSession
-    num_classes = int(data.agg(F.max(label)).first()[0] or 0) + 1
-    tagged = fit_ready(with_class_metadata(
-        data.withColumn("_fold", fold_of(F.col(key), num_folds, seed)).select(features, label, "_fold"),
-        label, num_classes))
-    values = tagged.select(vector_to_array(features).alias("values"), F.col(label).alias("label"), "_fold")
+    tagged = fit_ready(data.select(key, features, label, fold_of(F.col(key), num_folds, seed).alias("_fold")))
+    num_classes = int(tagged.agg(F.max(label)).first()[0]) + 1
+    limits = bin_limits(tagged, features)
+    blocks = binned_rows(tagged, key, features, label, "_fold", limits).persist()
     groups: dict[tuple, list[int]] = {}
     for c, cand in enumerate(candidates):
         groups.setdefault((cand.bootstrap, cand.criterion, cand.max_features, cand.min_samples_leaf), []).append(c)
 
-    def run(job):
-        (bootstrap, criterion, max_features, leaf), members, fold = job
-        forest = RandomForestClassifier(
-            featuresCol=features, labelCol=label, seed=42, bootstrap=bootstrap, impurity=criterion,
-            maxDepth=max(_depth(candidates[c]) for c in members), featureSubsetStrategy=str(max_features),
-            minInstancesPerNode=leaf, numTrees=max(candidates[c].n_estimators for c in members), maxMemoryInMB=1024)
-        least = min(candidates[c].min_samples_split for c in members)
-        shared = spark.sparkContext.broadcast(ForestNodes.of(forest.fit(tagged.where(F.col("_fold") != fold)), spark, least))
+    def run(group):
+        (bootstrap, criterion, max_features, leaf), members = group
+        trees = max(candidates[c].n_estimators for c in members)
+        grown = grow_forests(blocks, num_folds, trees, len(limits), num_classes, bootstrap=bootstrap, criterion=criterion,
+                             max_depth=max(_depth(candidates[c]) for c in members), max_features=max_features, min_leaf=leaf,
+                             min_share=min(candidates[c].min_samples_split for c in members))
+        shared = spark.sparkContext.broadcast([ForestNodes.grown(grown, range(fold * trees, (fold + 1) * trees)) for fold in range(num_folds)])
         shapes: dict[tuple, dict[int, int]] = {}
         for c in members:
             shapes.setdefault((_depth(candidates[c]), candidates[c].min_samples_split), {})[candidates[c].n_estimators] = c
 
         def score(batches):
-            for pdf in batches:
-                rows, truth, held = np.stack(pdf["values"]), pdf["label"].to_numpy(), pdf["_fold"].to_numpy() == fold
+            for bins, truth, folds, _ in read_blocks(batches):
                 hits = []
-                for (depth, share), sizes in shapes.items():
-                    for size, guess in shared.value.predict(rows, depth, share, list(sizes)).items():
-                        hits.append((sizes[size], int((guess == truth)[~held].sum()), int((guess == truth)[held].sum())))
-                yield pd.DataFrame(hits, columns=["c", "train", "held"]).assign(n_train=int((~held).sum()), n_held=int(held.sum()))
-
-        sums = (values.mapInPandas(score, "c int, train long, held long, n_train long, n_held long")
-                .groupBy("c").agg(*(F.sum(n).alias(n) for n in ("train", "held", "n_train", "n_held"))).collect())
-        return [(r["c"], r["train"] / max(r["n_train"], 1), r["held"] / max(r["n_held"], 1)) for r in sums]
+                for fold, forest in enumerate(shared.value):
+                    held = folds == fold
+                    for (depth, share), sizes in shapes.items():
+                        for size, guess in forest.predict(bins, depth, share, list(sizes)).items():
+                            right = guess == truth
+                            hits.append((sizes[size], fold, int(right[~held].sum()), int(right[held].sum()), int((~held).sum()), int(held.sum())))
+                yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*hits)], ["c", "fold", *sums])
+
+        sums = ["train", "held", "n_train", "n_held"]
+        found = (blocks.mapInArrow(score, "c long, fold long, train long, held long, n_train long, n_held long")
+                 .groupBy("c", "fold").agg(*(F.sum(n).alias(n) for n in sums)).orderBy("fold").collect())
+        return [(r["c"], r["train"] / max(r["n_train"], 1), r["held"] / max(r["n_held"], 1)) for r in found]
 
-    jobs = [(group, members, fold) for group, members in groups.items() for fold in range(num_folds)]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        scores = [score for found in pool.map(run, jobs) for score in found]
+        scores = [score for found in pool.map(run, groups.items()) for score in found]
+    blocks.unpersist()
     tagged.unpersist()
     rows = []
     for c, cand in enumerate(candidates):
