@@ -266,3 +266,11 @@ def test_scores_do_not_depend_on_which_words_are_frequent_for_single_word_counts
         assert row[:4] == other[:4] and row.n_bytes == other.n_bytes and row.base_score == pytest.approx(other.base_score)
         assert other.score < 0
     assert context_mixing.score_texts(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_mixing_weights_are_learnt_from_every_training_word():
+    nothing = context_mixing.SharedBeginnings(np.zeros(0, np.int64), np.zeros(0))
+    model = context_mixing.BitModel.start(np.zeros((len(context_mixing.TABLES), 1 << context_mixing.TABLE_BITS), np.float32), nothing)
+    words = sorted(f"w{number}".encode() for number in range(50))
+    _, _, hits = model.errors(words, np.zeros(50, np.int32), np.ones(50))
+    assert hits.sum() == 8 * sum(len(word) + 1 for word in words)
