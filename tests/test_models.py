@@ -174,3 +174,10 @@ def test_training_rows_in_one_partition_are_dealt_to_several_tasks(spark):
     sizes = [row["count"] for row in table.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 250 and max(sizes) <= 100
     table.unpersist()
+
+
+def test_a_large_partition_is_dealt_out_before_it_is_cached(spark, capsys):
+    table = fit_ready(spark.range(250, numPartitions=1), rows_per_task=100)
+    table.explain()
+    assert capsys.readouterr().out.count("InMemoryRelation") == 1  # one cache, filled straight from the input
+    table.unpersist()
